@@ -342,18 +342,22 @@ def run_reprice_rejected_manufacturers(spark: SparkSession, tables_dir: str) ->
 
 # --- customer feed ------------------------------------------------------------------------
 
-FEED_RULES = [
-    ("null key", F.col("customer_num").isNull()),
-    ("lname too long", too_long("lname", 15)),
-    ("fname too long", too_long("fname", 15)),
-    ("company too long", too_long("company", 20)),
-]
+def feed_rules() -> list:
+    """Rules a customer-feed row must pass, in the order rejects report them."""
+    return [
+        ("null key", F.col("customer_num").isNull()),
+        ("lname too long", too_long("lname", 15)),
+        ("fname too long", too_long("fname", 15)),
+        ("company too long", too_long("company", 20)),
+    ]
+
+
 FEED_COLUMNS = ["lname", "fname", "company"]
 
 
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, rejected rows with reason); exact copies count once."""
-    return reject_rows(feed.dropDuplicates(), FEED_RULES)
+    return reject_rows(feed.dropDuplicates(), feed_rules())
 
 
 @dataclass
