@@ -164,7 +164,7 @@ def incremental_stats_job(
     cutoff = spark.read.parquet(os.path.join(state_dir, "cutoff")).first()["cutoff"]
     shoppers, orders = load_tables(spark, tables_dir, "shoppers", "purchase_orders")
     new_lines = scan_table(spark, tables_dir, "order_lines").filter(
-        F.col("loaded_at") >= F.lit(cutoff)
+        F.col("loaded_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     ).checkpoint(eager=True)
     stats = spark.read.parquet(os.path.join(state_dir, "stats"))
     bought = spark.read.parquet(os.path.join(state_dir, "bought"))
@@ -552,11 +552,15 @@ def inserted_products(products: DataFrame, inserts: DataFrame) -> DataFrame:
     The description is discarded; no key check is made.
     """
     stored = products.select(*PRODUCT_COLUMNS, F.lit(None).cast("long").alias("seq"))
-    added = inserts.select(
+    return stored.unionByName(catalog_insert_rows(inserts))
+
+
+def catalog_insert_rows(inserts: DataFrame) -> DataFrame:
+    """Product rows for view inserts: type, code and price as given, the rest NULL."""
+    return inserts.select(
         "stock_num", "manu_code", "unit_price",
         F.lit(None).cast("int").alias("unit_code"), F.lit(None).cast("string").alias("status"), "seq",
     )
-    return stored.unionByName(added)
 
 
 def insert_catalog_rows_job(
