@@ -211,10 +211,19 @@ def number_rows(
             F.lit(0),
         ),
     ).drop("_n")
+    # Group keys may be NULL (one group, as in PARTITION BY), so match them null-safely.
+    offsets = offsets.select(
+        F.col("_range").alias("_o_range"),
+        *[F.col(c).alias(f"_o_{c}") for c in partition_by],
+        "_offset",
+    )
+    cond = [F.col("_range") == F.col("_o_range")] + [
+        F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in partition_by
+    ]
     return (
-        local.join(offsets, ["_range", *partition_by], "inner")
+        local.join(offsets, cond, "inner")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_range", "_local", "_offset")
+        .drop("_range", "_local", "_offset", "_o_range", *[f"_o_{c}" for c in partition_by])
     )
 
 
