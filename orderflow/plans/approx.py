@@ -1,10 +1,12 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) keep a fixed-size sketch per group, merged map-side,
-so their cost does not grow with the number of distinct values. Where the
-allowed error is tighter than a sketch guarantees per group, the exact
-two-phase aggregate is used instead.
+The quantile sketch (``percentile_approx``) keeps a fixed-size summary per
+group, merged map-side, and meets its rank-error budget for any group size.
+Distinct-count sketches do not meet a per-group relative bound on small
+groups (one register collision at 15 buyers is already a 6.7% error), so the
+distinct counts here are exact: Spark plans them as a two-phase aggregate
+that first shuffles distinct (group, customer) pairs, which spreads a hot
+product over many tasks.
 """
 
 from __future__ import annotations
@@ -15,20 +17,17 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import line_amount, money, norm_code
 from orderflow.sources.tables import load_tables
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every
-# estimate well inside a 5% error budget.
-BUYERS_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Estimated distinct customers per sold product (0 when none is known)."""
+    """Distinct customers per sold product (0 when none is known), counted exactly."""
     return (
         lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code"))
         .join(orders.select("order_num", "customer_num"), "order_num", "left")
         .groupBy("stock_num", "manu_code")
-        .agg(F.approx_count_distinct("customer_num", BUYERS_RSD).cast("double").alias("buyers"))
+        .agg(F.countDistinct("customer_num").cast("double").alias("buyers"))
     )
 
 
@@ -84,11 +83,7 @@ def run_approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_buyers(orders: DataFrame) -> DataFrame:
-    """Orders and distinct ordering customers per order date.
-
-    A 2% bound on every one of thousands of dates is tighter than a sketch
-    guarantees per group, so buyers is the exact distinct count.
-    """
+    """Orders and distinct ordering customers (exact) per order date."""
     return (
         orders.filter(F.col("order_date").isNotNull())
         .groupBy("order_date")
