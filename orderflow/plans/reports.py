@@ -45,13 +45,16 @@ def above_average_customers(
     """Customers in a zip prefix, with at least ``min_orders`` orders, whose spend
     per order is strictly above the spend per order over all order lines.
 
-    Both global figures come from one per-order aggregate: its sum and its row
-    count (orders having lines, orphans included). The comparison is made by
+    Both global figures come from one per-order aggregate, read once as a
+    single scalar subquery: its sum and its row count (orders having lines,
+    orphans included). The comparison is made by
     cross-multiplying, so no division rounding can admit or drop a customer.
     """
     per_order = per_order_spend(lines)
-    all_spend = per_order.agg(F.sum("order_spend")).scalar()
-    all_orders = per_order.agg(F.count(F.lit(1))).scalar()
+    overall = per_order.agg(
+        F.struct(F.sum("order_spend").alias("spend"), F.count(F.lit(1)).alias("orders"))
+    ).scalar()
+    all_spend, all_orders = overall.getField("spend"), overall.getField("orders")
     total_orders = orders.agg(F.countDistinct("order_num")).scalar()
     spend = (
         per_order.join(orders.select("order_num", "customer_num"), "order_num")
