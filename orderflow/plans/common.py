@@ -1,5 +1,5 @@
 """Shared pieces of the plans: per-order spend, lines with their customer, and
-the reference SQL that states what a query returns."""
+the DuckDB statement that states what a query returns."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from orderflow.functions.columns import line_amount
 SQL_DIR = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement (``<name>.sql`` beside the plans) stating what ``name`` returns."""
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()

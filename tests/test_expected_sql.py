@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns what DuckDB computes."""
+"""Every query with a DuckDB statement beside it returns what DuckDB computes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pytest
 
 from frames import assert_same_rows
 from orderflow.plans import approx, baskets, ingest, jobs, prices, quality, reports, sales
-from orderflow.plans.common import SQL_DIR, reference_sql
+from orderflow.plans.common import SQL_DIR, expected_sql
 
 MODULES = [approx, baskets, ingest, jobs, prices, quality, reports, sales]
 
@@ -23,6 +23,6 @@ def _cases():
 
 
 @pytest.mark.parametrize("name,runner", _cases())
-def test_matches_reference_sql(spark, tables_dir, duck, name, runner):
+def test_matches_expected_sql(spark, tables_dir, duck, name, runner):
     assert runner is not None, f"no run_{name} for {name}.sql"
-    assert_same_rows(runner(spark, tables_dir), duck, reference_sql(name))
+    assert_same_rows(runner(spark, tables_dir), duck, expected_sql(name))
