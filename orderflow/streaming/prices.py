@@ -117,7 +117,8 @@ def stream_hourly_price_changes(
 ) -> DataFrame:
     """Count logged price changes per statement hour, emitting each hour once.
 
-    Each batch stores its logged changes with their hour and advances a
+    Each batch stores its logged changes with their hour (partitioned by
+    day, so closing an hour reads only recent days) and advances a
     watermark: the latest statement time logged, less ``max_delay``. Since
     rows arrive in arrival order and at most ``max_delay`` after their
     statement, an hour ending at or before the watermark can receive no more
@@ -134,15 +135,22 @@ def stream_hourly_price_changes(
         changes = pairs.select(
             "stmt_id", "stock_num", "manu_code", "stmt_at",
             F.date_trunc("hour", "stmt_at").alias("window_start"),
-        )
-        write_batch(changes, changes_root, batch_id)
-        latest = spark.read.parquet(batch_path(changes_root, batch_id)).agg(F.max("stmt_at")).first()[0]
+        ).withColumn("window_day", F.to_date("window_start"))
+        write_batch(changes, changes_root, batch_id, partition_by=["window_day"])
+        stored = spark.read.schema(changes.schema).parquet(batch_path(changes_root, batch_id))
+        latest = stored.agg(F.max("stmt_at")).first()[0]
         candidate = None if latest is None else latest - max_delay
         watermark = max([w for w in (previous, candidate) if w is not None], default=None)
         if watermark is not None and watermark != previous:
-            closing = read_batches(spark, changes_root).filter(_hour_end() <= _ts(watermark))
+            closing = read_batches(spark, changes_root).filter(
+                (F.col("window_day") <= F.lit(watermark.date())) & (_hour_end() <= _ts(watermark))
+            )
             if previous is not None:
-                closing = closing.filter(_hour_end() > _ts(previous))
+                # Only days from the previous watermark on can hold hours closing now.
+                closing = closing.filter(
+                    (F.col("window_day") >= F.lit(previous.date() - dt.timedelta(days=1)))
+                    & (_hour_end() > _ts(previous))
+                )
             write_batch(hour_counts(closing), hours_root, batch_id)
         ledger.write(spark.createDataFrame([(None, watermark)], LEDGER_SCHEMA), batch_id)
 

@@ -19,7 +19,7 @@ from orderflow.plans.jobs import PRODUCT_COLUMNS, apply_customer_feed, catalog_i
 from orderflow.plans.prices import soft_delete_price_history
 from orderflow.sources.tables import AUDIT_SCHEMA, CUSTOMER_COLUMNS, SCHEMAS
 from orderflow.streaming.runner import (
-    VersionedTable, file_stream, path_exists, read_batches, run_available, write_batch,
+    VersionedTable, batch_path, file_stream, read_batches, run_available, write_batch,
 )
 
 
@@ -30,38 +30,40 @@ def stream_customer_feed(
     out: str,
     checkpoint: str,
     files_per_batch: int = 1,
+    max_delay: str = "1 hour",
 ) -> DataFrame:
     """Keep the customer table current from the arriving feed; return the final table.
 
-    Rows already applied or rejected in an earlier batch (same ``seq``) are
-    skipped, so a redelivered copy is neither re-applied nor re-audited.
-    Audit ids continue from the previous batch's largest id.
+    Redelivered copies (equal in every column, so in ``seq`` and arrival
+    time) are dropped by streaming deduplication with a watermark on the
+    arrival time, so a copy is neither re-applied nor re-audited even when
+    it lands in a later batch. Audit ids continue from the previous batch's
+    largest id, carried in a one-row ledger per batch.
     """
     customers = VersionedTable(spark, os.path.join(out, "customers"), lambda: shoppers.select(*CUSTOMER_COLUMNS))
+    ledger = VersionedTable(
+        spark, os.path.join(out, "ledger"), lambda: spark.createDataFrame([(0,)], "max_id long")
+    )
     audit_root = os.path.join(out, "audit")
     rejects_root = os.path.join(out, "rejects")
 
-    def seen(root: str, batch_id: int) -> DataFrame | None:
-        if not path_exists(spark, root):
-            return None
-        return read_batches(spark, root).filter(F.col("batch") < batch_id)
-
     def handle(feed: DataFrame, batch_id: int) -> None:
-        fresh = feed.dropDuplicates()
-        start = 0
-        for root in (audit_root, rejects_root):
-            earlier = seen(root, batch_id)
-            if earlier is not None:
-                fresh = fresh.join(earlier.select("seq").distinct(), "seq", "left_anti")
-                if root == audit_root:
-                    start = earlier.agg(F.coalesce(F.max("idauditoria"), F.lit(0).cast("long"))).first()[0]
-        result = apply_customer_feed(customers.before(batch_id), fresh, start)
+        start = ledger.before(batch_id).first()["max_id"]
+        result = apply_customer_feed(customers.before(batch_id), feed, start)
         write_batch(result.audit, audit_root, batch_id)
         write_batch(result.rejects, rejects_root, batch_id)
         customers.write(result.customers, batch_id)
+        top = spark.read.parquet(batch_path(audit_root, batch_id)).agg(F.max("idauditoria")).first()[0]
+        ledger.write(spark.createDataFrame([(top if top is not None else start,)], "max_id long"), batch_id)
 
     feed = file_stream(spark, source_dir, SCHEMAS["customer_feed"], files_per_batch)
-    run_available(feed, handle, checkpoint, "stream_customer_feed")
+    fresh = (
+        feed.withColumn("event_at", F.col("received_at").cast("timestamp"))
+        .withWatermark("event_at", max_delay)
+        .dropDuplicates(["seq", "event_at"])
+        .drop("event_at")
+    )
+    run_available(fresh, handle, checkpoint, "stream_customer_feed")
     return customers.latest()
 
 
