@@ -29,6 +29,7 @@ from orderflow.operators.maintenance import (
     apply_feed, assign_ids, insert_missing_parents, mark_rows, number_rows, route_rows, upsert,
 )
 from orderflow.operators.validation import reject_groups, reject_rows
+from orderflow.plans.reports import product_catalog
 from orderflow.plans.sales import permission_grants
 from orderflow.session import work_dir
 from orderflow.sources.tables import (
@@ -581,6 +582,25 @@ def run_insert_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insert_catalog_rows_job(spark, products, makers, inserts, work_dir(spark, "insert_catalog_rows"))[0]
 
 
+def catalog_view_after_inserts(
+    products: DataFrame, product_types: DataFrame, manufacturers: DataFrame, inserts: DataFrame
+) -> DataFrame:
+    """The catalog view as it reads once the view inserts are applied.
+
+    Inserts of an unknown product type never show; a product inserted again
+    shows once per row, as the view joins every products row.
+    """
+    makers = manufacturers.unionByName(new_manufacturers(manufacturers, inserts))
+    return product_catalog(inserted_products(products, inserts), product_types, makers)
+
+
+def run_catalog_view_after_inserts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    products, types, makers, inserts = load_tables(
+        spark, tables_dir, "products", "product_types", "manufacturers", "catalog_inserts"
+    )
+    return catalog_view_after_inserts(products, types, makers, inserts)
+
+
 def run_catalog_new_manufacturers(spark: SparkSession, tables_dir: str) -> DataFrame:
     makers, inserts = load_tables(spark, tables_dir, "manufacturers", "catalog_inserts")
     return new_manufacturers(makers, inserts)
