@@ -147,3 +147,54 @@ def test_constraints_and_rejection_paths(spark):
         reject_batch(df, bad)
     assert reject_batch(good, bad.filter(F.lit(False))) is good
     assert df.select(first_violation([]).alias("r")).filter("r is not null").count() == 0
+
+
+def test_correlated_lookup_zero_counts_and_null_aggregates(spark):
+    from orderflow.operators.relational import correlated_lookup
+
+    outer = spark.createDataFrame([(1,), (2,)], "c long")
+    inner = spark.createDataFrame([(1, "2024-01-01"), (1, "2024-02-01")], "c long, d string")
+    out = correlated_lookup(outer, inner, ["c"], [F.count(F.lit(1)).alias("n"), F.max("d").alias("last")], ["n"])
+    assert rows(out, "c", "n", "last") == [(1, 2, "2024-02-01"), (2, 0, None)]
+
+
+def test_except_distinct_removes_duplicates_and_matches_nulls(spark):
+    from orderflow.operators.relational import except_distinct
+
+    left = spark.createDataFrame([(1,), (1,), (2,), (None,)], "t long")
+    right = spark.createDataFrame([(2,), (None,)], "t long")
+    assert rows(except_distinct(left, right), "t") == [(1,)]
+
+
+def test_average_per_distinct_divides_by_distinct_units(spark):
+    from orderflow.operators.relational import average_per_distinct
+
+    df = spark.createDataFrame([(1, 10.0), (1, 20.0), (2, 30.0)], "o long, amount double")
+    assert df.agg(average_per_distinct("amount", "o").alias("a")).first()["a"] == 30.0
+
+
+def test_decimal_narrowing_flags_overflow_only(spark):
+    from decimal import Decimal
+
+    from orderflow.functions.columns import narrow_decimal, overflows, uplift
+
+    df = spark.createDataFrame([(Decimal("9999.99"),), (Decimal("10.05"),), (None,)], "p decimal(6,2)")
+    out = df.select(
+        narrow_decimal(uplift("p", "0.100"), 6, 2).alias("n"), overflows(uplift("p", "0.100"), 6, 2).alias("o")
+    )
+    assert [tuple(r) for r in out.collect()] == [(None, True), (Decimal("11.06"), False), (None, False)]
+
+
+def test_stamps_and_messages(spark):
+    import datetime as dt
+
+    from orderflow.functions.columns import message, stamp_time, stamp_user
+
+    at = dt.datetime(2024, 5, 1, 12, 30)
+    df = spark.createDataFrame([(7,), (None,)], "k long")
+    out = df.select(
+        stamp_time(at).alias("t"), stamp_user("someone").alias("u"), stamp_user().alias("s"),
+        message("Error en cliente ", "k").alias("m"),
+    ).collect()
+    assert out[0]["t"] == at and out[0]["u"] == "someone" and out[0]["s"]
+    assert [r["m"] for r in out] == ["Error en cliente 7", None]
