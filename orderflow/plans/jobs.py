@@ -497,26 +497,35 @@ def permission_violations(checked: DataFrame) -> DataFrame:
     )
 
 
+def route_statement_lines(checked: DataFrame, verdicts: DataFrame, out: str) -> None:
+    """Write every checked line once, partitioned by its statement's verdict.
+
+    ``out/lines/accepted=true`` is the items table; ``accepted=false`` is the
+    quarantine, whole statements, each line with its customer and whether it
+    violates. One pass over the lines; the verdict side has one row per
+    statement and is joined on ``batch_id``.
+    """
+    line_cols = SCHEMAS["order_lines"].fieldNames()
+    routed = checked.join(verdicts.select("batch_id", "accepted"), "batch_id").select(
+        *line_cols, "customer_num", "violates", "accepted"
+    )
+    write_table(routed, os.path.join(out, "lines"), partition_by=["accepted"])
+
+
 def gate_statements(
     lines: DataFrame, orders: DataFrame, permissions: DataFrame, out: str
 ) -> DataFrame:
-    """Write accepted statements' lines to ``out/items`` and rejected statements,
-    whole, to ``out/quarantine`` with their violations; return the verdicts."""
+    """Check every line, decide each statement, and route its lines whole.
+
+    The checked lines are written once (``out/checked``) so the verdicts and
+    the routing read the same result; returns the verdicts.
+    """
     spark = lines.sparkSession
-    checked = checked_lines(lines, orders, permissions)
-    write_table(checked, os.path.join(out, "checked"))
+    write_table(checked_lines(lines, orders, permissions), os.path.join(out, "checked"))
     checked = spark.read.parquet(os.path.join(out, "checked"))
-    verdicts = statement_verdicts(checked)
-    write_table(verdicts, os.path.join(out, "verdicts"))
+    write_table(statement_verdicts(checked), os.path.join(out, "verdicts"))
     verdicts = spark.read.parquet(os.path.join(out, "verdicts"))
-    accepted = verdicts.filter("accepted").select("batch_id")
-    line_cols = SCHEMAS["order_lines"].fieldNames()
-    write_table(checked.join(accepted, "batch_id", "left_semi").select(*line_cols), os.path.join(out, "items"))
-    write_table(
-        checked.join(accepted, "batch_id", "left_anti").select(*line_cols, "customer_num", "violates"),
-        os.path.join(out, "quarantine"),
-    )
-    write_table(permission_violations(checked), os.path.join(out, "violations"))
+    route_statement_lines(checked, verdicts, out)
     return verdicts
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import line_amount, money, norm_code
-from orderflow.plans.jobs import checked_lines
+from orderflow.plans.jobs import checked_lines, route_statement_lines
 from orderflow.plans.quality import late_loaded_lines
 from orderflow.sources.tables import SCHEMAS, write_table
 from orderflow.streaming.runner import batch_path, file_stream, read_batches, run_available, write_batch
@@ -130,8 +130,9 @@ def stream_permission_gate(
     the data says when it is complete, so each batch stores its checked
     lines and per-statement counts (``out/checked``, ``out/counts``). Once
     the input is drained, :func:`settle_statements` sums the counts and
-    routes every stored line to ``out/items`` or ``out/quarantine``
-    according to its statement. Returns the verdict per statement.
+    routes every stored line by its statement's verdict to
+    ``out/lines/accepted=true`` (items) or ``accepted=false`` (quarantine).
+    Returns the verdict per statement.
     """
     lines = file_stream(spark, source_dir, LINE_SCHEMA, files_per_batch)
     checked = checked_lines(lines, orders, permissions)
@@ -152,7 +153,7 @@ def stream_permission_gate(
 
 
 def settle_statements(spark: SparkSession, out: str) -> DataFrame:
-    """Verdict per statement from all counts; route stored lines accordingly."""
+    """Verdict per statement from all counts; route stored lines by it."""
     counts = read_batches(spark, os.path.join(out, "counts"))
     verdicts = counts.groupBy("batch_id").agg(
         F.sum("lines").cast("long").alias("lines"),
@@ -161,10 +162,5 @@ def settle_statements(spark: SparkSession, out: str) -> DataFrame:
     write_table(verdicts, os.path.join(out, "verdicts"))
     verdicts = spark.read.parquet(os.path.join(out, "verdicts"))
     stored = read_batches(spark, os.path.join(out, "checked")).drop("batch")
-    accepted = verdicts.filter("accepted").select("batch_id")
-    write_table(stored.join(accepted, "batch_id", "left_semi").select(*LINE_COLUMNS), os.path.join(out, "items"))
-    write_table(
-        stored.join(accepted, "batch_id", "left_anti").select(*LINE_COLUMNS, "customer_num", "violates"),
-        os.path.join(out, "quarantine"),
-    )
+    route_statement_lines(stored, verdicts, out)
     return verdicts

@@ -104,6 +104,10 @@ def test_permission_gate_stream_matches_batch(spark, small_dir, tmp_path):
     verdicts = line_streams.stream_permission_gate(spark, landing, orders, grants, out, ckpt)
     batch = jobs.check_purchase_permissions(lines, orders, grants)
     assert tuples(verdicts, *batch.columns) == tuples(batch, *batch.columns)
-    items = spark.read.parquet(os.path.join(out, "items")).count()
-    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
-    assert items + quarantined == lines.count()
+    routed = spark.read.parquet(os.path.join(out, "lines"))
+    assert routed.count() == lines.count()
+    accepted = {r["batch_id"] for r in verdicts.filter("accepted").collect()}
+    assert all(
+        str(r["batch_id"] in accepted).lower() == str(r["accepted"]).lower()
+        for r in routed.select("batch_id", "accepted").collect()
+    )
