@@ -215,3 +215,23 @@ def test_migration_job_writes_nothing_on_conflict(spark, db, tmp_path):
 
         routed = jobs.route_customers(db["shoppers"], db["orders"], db["lines"])
         reject_batch(routed, jobs.migration_conflicts(routed, {"low": db["shoppers"].filter("customer_num = 103")}))
+
+
+def test_incremental_stats_equal_a_full_refresh(spark, db):
+    at_old, at_new = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
+    # Made-up newer lines: a new type for 101, a repeat type for 102, a first line for 105's order.
+    extra_orders = db["orders"].unionByName(
+        spark.createDataFrame([(1007, 105, d(2024, 5, 1), None, None)], SCHEMAS["purchase_orders"])
+    )
+    old_lines = db["lines"].withColumn("loaded_at", F.lit(at_old).cast("timestamp_ntz"))
+    new_lines = spark.createDataFrame(
+        [(2, 1006, 3, "ANZ", 1, D("5.00"), 9, at_new), (2, 1003, 2, "HSK", 1, D("5.00"), 9, at_new),
+         (1, 1007, 4, "ANZ", 1, None, 9, at_new)],
+        SCHEMAS["order_lines"],
+    )
+    empty = spark.createDataFrame([], CUSTOMER_STATS_SCHEMA)
+    prior = jobs.refresh_customer_stats(empty, db["shoppers"], extra_orders, old_lines)
+    bought = jobs.bought_types(extra_orders, old_lines)
+    merged, _ = jobs.incremental_stats_refresh(prior, bought, db["shoppers"], extra_orders, new_lines)
+    full = jobs.refresh_customer_stats(empty, db["shoppers"], extra_orders, old_lines.unionByName(new_lines))
+    assert tuples(merged) == tuples(full)
