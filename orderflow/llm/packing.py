@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 from orderflow.llm import texts
 from orderflow.llm.frames import table
 
+TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 2048
 LAST_CLASS = 32
 END_OF_DOCUMENT = 1
@@ -189,5 +190,5 @@ def checksummed_pieces(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def run_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document, packed with the tokenizer in ``$TOKENIZER_DIR``."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     return checksummed_pieces(table(spark, tables_dir, "documents"), path)
