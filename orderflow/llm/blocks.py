@@ -85,7 +85,8 @@ class Question:
 
     def requests(self, block: int) -> pa.RecordBatch:
         keys = self.distinct[self.order].astype(self.type)
-        return payload_rows(block, self.buckets, [part.tobytes() for part in np.split(keys, self.first[1:])])
+        ends = np.append(self.first, len(keys))
+        return payload_rows(block, self.buckets, [keys[a:b].tobytes() for a, b in zip(ends, ends[1:], strict=False)])
 
     def answered(self, answers: dict[int, bytes]) -> np.ndarray:
         """For each key, whether it stands elsewhere, in this block or another."""

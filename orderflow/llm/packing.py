@@ -11,6 +11,7 @@ Sequences still open when a worker ends are refilled from one another.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -29,43 +30,115 @@ TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 2048
 LAST_CLASS = 32
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 300_000
+WORD_END = "</w>"
+CACHED_WORDS = 2_000_000
 PIECE_FIELDS = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long"
 _ID_TYPE = np.dtype("<u4")
+_STOP = np.zeros(256, bool)
+_STOP[[ord(c) for c in ".,;:!?"]] = True
+# Bytes of A-Z, a-z and the letters from U+00C0 to U+00FF in UTF-8; two places there are signs.
+_PLAIN_LETTER = np.zeros(256, bool)
+_PLAIN_LETTER[[*range(65, 91), *range(97, 123), 0xC3, *range(0x80, 0xC0)]] = True
+_PLAIN_LETTER[[0x97, 0xB7]] = False
+_DIGIT = np.zeros(256, bool)
+_DIGIT[48:58] = True
 
 
 class WordTokenizer:
     """Token ids of whole texts, word by word.
 
-    For tokenizers that never join characters across ASCII white space. Each
-    distinct word of a batch is encoded once and its ids are copied to every
-    place where it stands.
+    For lower-casing tokenizers that never join characters across ASCII white
+    space and mark the last token of a word. Each distinct word of a batch is
+    encoded once and its ids are copied to every place where it stands. Stops at
+    the end of a word are words of their own, as the tokenizer has it too.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[int, list[int]] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without known words: sorted hashes, and where the ids of each word lie in ``flat``."""
+        self.keys, self.flat = np.zeros(0, np.uint64), np.zeros(0, _ID_TYPE)
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode those of some distinct words that aren't known yet."""
+        at = np.searchsorted(self.keys, keys)
+        fresh = np.append(self.keys, np.uint64(0))[at] != keys
+        flat, size = self._distinct(data, start[fresh], end[fresh])
+        self.begin = np.insert(self.begin, at[fresh], len(self.flat) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at[fresh], size)
+        self.keys = np.insert(self.keys, at[fresh], keys[fresh])
+        self.flat = np.append(self.flat, flat)
+
+    def _ids(self, spelled: list[str]) -> list[np.ndarray]:
+        encoded = self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        return [np.array(e.ids, _ID_TYPE) for e in encoded]
+
+    def _distinct(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after another, and how many each word has."""
+        other = np.append(0, np.cumsum(~_PLAIN_LETTER[data]))
+        plain = other[end] == other[start]
+        spell = lambda i: data[start[i] : end[i]].tobytes().decode()
+        # Words of plain letters go in together: only the last token of each is marked.
+        rows = np.flatnonzero(plain)
+        together = [" ".join(map(spell, rows[k : k + 1000].tolist())) for k in range(0, len(rows), 1000)]
+        ids = np.concatenate([np.zeros(0, _ID_TYPE), *self._ids(together)])
+        sizes = np.zeros(len(start), np.int64)
+        sizes[rows] = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        single = self._ids([spell(i) for i in np.flatnonzero(~plain).tolist()])
+        sizes[~plain] = [len(x) for x in single]
+        flat = np.empty(int(sizes.sum()), _ID_TYPE)
+        in_plain = np.repeat(plain, sizes)
+        flat[in_plain] = ids
+        flat[~in_plain] = np.concatenate([np.zeros(0, _ID_TYPE), *single])
+        return flat, sizes
 
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and where each text begins."""
-        words = texts.split_words(texts.text_bytes(column))
-        keys, where, back = np.unique(texts.word_hashes(words), return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        listed = keys.tolist()
-        fresh = [i for i, k in enumerate(listed) if k not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([words.word(where[i]).decode() for i in fresh], add_special_tokens=False)
-        self.known.update((listed[i], e.ids) for i, e in zip(fresh, encoded, strict=True))
-        lists = [*(self.known[k] for k in listed), [end]]
-        flat = np.array([i for ids in lists for i in ids], _ID_TYPE)
-        sizes = np.array([len(ids) for ids in lists])
-        first = np.cumsum(sizes) - sizes
-        order = np.insert(back, words.first[1:], len(keys))
-        n = sizes[order]
+        text = texts.text_bytes(column)
+        if b"<|" not in text.data.tobytes():  # special tokens are matched before letters become small
+            text.data[(text.data >= 65) & (text.data <= 90)] += 32
+        words = texts.split_words(text)
+        start, stop, first = _without_stops(words)
+        parts = texts.Words(text, start, stop, first)
+        keys, where, back = np.unique(texts.word_hashes(parts), return_index=True, return_inverse=True)
+        if len(self.keys) > CACHED_WORDS:
+            self._forget()
+        self._learn(keys, text.data, start[where], stop[where])
+        at = np.searchsorted(self.keys, keys)
+        flat = np.append(self.flat, _ID_TYPE.type(end))
+        begin, size = np.append(self.begin[at], len(self.flat)), np.append(self.size[at], 1)
+        order = np.insert(back, first[1:], len(keys))
+        n = size[order]
         ends = np.cumsum(n)
-        ids = flat[np.repeat(first[order] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = np.append(0, ends)[words.first + np.arange(len(words.first))]
-        return ids, bounds
+        ids = flat[np.repeat(begin[order] - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.append(0, ends)[first + np.arange(len(first))]
+
+
+def _without_stops(words: texts.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of all words with their final stops cut off as words, and each text's first one."""
+    data, core = words.text.data, words.end.copy()
+    todo = np.arange(len(words))
+    while len(todo := todo[(core[todo] > words.start[todo]) & _STOP[data[core[todo] - 1]]]):
+        core[todo] -= 1
+    # After anything but letters and digits, the tokenizer takes stops together with it.
+    other = np.append(0, np.cumsum(~(_PLAIN_LETTER | _DIGIT)[data]))
+    core = np.where(other[core] == other[words.start], core, words.end)
+    # Of a word that is all stops, the core is empty and stays away.
+    cuts = np.stack([words.start, core, core, words.end], 1).reshape(-1, 2)
+    solid = cuts[:, 1] > cuts[:, 0]
+    return cuts[solid, 0], cuts[solid, 1], np.append(0, np.cumsum(solid))[2 * words.first]
+
+
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which knows the words of earlier tasks too."""
+    return WordTokenizer(definition)
 
 
 def piece_sizes(n: int, capacity: int = CAPACITY) -> list[int]:
@@ -153,7 +226,7 @@ def pack_documents(
     value_type = pa.list_(pa.int32()) if "array" in value_field else pa.int64()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition.value)
+        encoder = word_tokenizer(definition.value)
         rows: list[tuple] = []
         packer = HarmonicPacker(
             lambda doc, start, ids, total, seq, offset: rows.append((doc, start, len(ids), total, seq, offset, value(ids))),

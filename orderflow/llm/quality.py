@@ -140,7 +140,7 @@ class RuleModel:
         return 1 / (1 + F.exp(-total))
 
 
-def fit_rules(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> RuleModel:
+def fit_rules(patterns: list[tuple[tuple[int, ...], int]], n_rules: int, rounds: int = 50) -> RuleModel:
     """Estimate from (votes, number of documents) how far each rule can be trusted.
 
     Expectation-maximisation with a fixed share of prose. The starting chances
@@ -150,7 +150,6 @@ def fit_rules(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) ->
     nothing, so a document that one rule accuses isn't cleared by rules that look
     for other kinds of junk.
     """
-    n_rules = len(patterns[0][0]) if patterns else 0
     start = {True: START_PROSE, False: START_JUNK}
     given = {side: [start[side]] * n_rules for side in start}
     prior = math.log(PROSE_SHARE / (1 - PROSE_SHARE))
@@ -180,7 +179,7 @@ def fit_on(measures: DataFrame, column: str) -> RuleModel:
     names = [f"v{r}" for r in range(len(cast))]
     counts = measures.select(*(v.alias(n) for v, n in zip(cast, names, strict=True))).groupBy(*names).count()
     rows = sorted((tuple(r[n] for n in names), r["count"]) for r in counts.collect())
-    return fit_rules(rows)
+    return fit_rules(rows, len(cast))
 
 
 def verdict(m: Column, model: RuleModel) -> tuple[Column, Column, Column]:

@@ -47,8 +47,9 @@ def test_prose_is_kept_and_symbol_junk_is_not(make_docs, prose):
 def test_rules_that_fire_at_random_are_ignored():
     # Made-up votes: rule 0 fires on junk only, rule 1 on a third of everything.
     counts = [((0, 0), 600), ((0, -1), 300), ((-1, 0), 66), ((-1, -1), 34)]
-    model = quality.fit_rules(counts)
-    assert model.log_odds[0][0] < -2 < -1 < model.log_odds[1][0]
+    model = quality.fit_rules(counts, 2)
+    # A document that only rule 1 accuses stays, one that rule 0 accuses goes.
+    assert model.prior + model.log_odds[0][0] < 0 < model.prior + model.log_odds[1][0]
 
 
 def test_empty_table(make_docs):
