@@ -1,17 +1,14 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
 The quantile sketch (``percentile_approx``) keeps a fixed-size summary per
-group, merged map-side, and meets its rank-error budget for any group size.
-Distinct-count sketches do not meet a per-group relative bound on small
-groups (one register collision at 15 buyers is already a 6.7% error), so the
-distinct counts here are exact: Spark plans them as a two-phase aggregate
-that first shuffles distinct (group, customer) pairs, which spreads a hot
-product over many tasks.
+group, merged map-side, and meets its rank-error budget for any group size. The
+distinct-count sketch keeps the values themselves while they are few, so small
+groups are counted exactly, and stays below 16 KB for any number of buyers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import line_amount, money, norm_code
@@ -19,15 +16,23 @@ from orderflow.sources.tables import load_tables
 
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
+# Size of the distinct-count sketch, as a power of two: a standard error of about 0.8%.
+DISTINCT_SKETCH_SIZE = 14
+
+
+def distinct_estimate(column: str) -> Column:
+    """Estimated number of distinct non-null values, 0 for none."""
+    sketch = F.hll_sketch_agg(column, F.lit(DISTINCT_SKETCH_SIZE))
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
 def approx_distinct_buyers_per_product(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct customers per sold product (0 when none is known), counted exactly."""
+    """Estimated distinct customers per sold product (0 when none is known)."""
     return (
         lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code"))
         .join(orders.select("order_num", "customer_num"), "order_num", "left")
         .groupBy("stock_num", "manu_code")
-        .agg(F.countDistinct("customer_num").cast("double").alias("buyers"))
+        .agg(distinct_estimate("customer_num").alias("buyers"))
     )
 
 
@@ -83,13 +88,13 @@ def run_approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_buyers(orders: DataFrame) -> DataFrame:
-    """Orders and distinct ordering customers (exact) per order date."""
+    """Orders and estimated distinct ordering customers per order date."""
     return (
         orders.filter(F.col("order_date").isNotNull())
         .groupBy("order_date")
         .agg(
             F.count(F.lit(1)).cast("long").alias("orders"),
-            F.countDistinct("customer_num").cast("double").alias("buyers"),
+            distinct_estimate("customer_num").alias("buyers"),
         )
     )
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
@@ -96,7 +97,7 @@ def bought_types(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (customer_num, stock_num) pairs: the state behind ``uniqueProducts``."""
     return (
         lines.select("order_num", "stock_num")
-        .join(orders.select("order_num", "customer_num"), "order_num")
+        .join(orders.where(F.col("customer_num").isNotNull()).select("order_num", "customer_num"), "order_num")
         .select("customer_num", "stock_num")
         .distinct()
     )
@@ -317,17 +318,22 @@ def reprice_products(products: DataFrame, lines: DataFrame, **params) -> tuple[D
     return lists, rejected
 
 
-def reprice_products_job(spark: SparkSession, tables_dir: str, out: str, **params) -> tuple[DataFrame, DataFrame]:
-    """Append the price lists (``out/lists/list=high|low``), mark listed products
-    with status A, and report rejected manufacturers. List prices never change."""
+def reprice_products_job(
+    spark: SparkSession, tables_dir: str, out: str, run_id: str | None = None, **params
+) -> tuple[DataFrame, DataFrame]:
+    """Add this run's price lists (``out/lists/run=<id>/list=high|low``), mark its
+    products with status A, and report rejected manufacturers. List prices never change.
+
+    Runs into the same folder stay apart: each returns and marks its own rows only.
+    """
+    run = f"run={run_id or uuid.uuid4().hex}"
     products, lines = load_tables(spark, tables_dir, "products", "order_lines")
     lists, rejected = reprice_products(products, lines, **params)
-    write_table(lists, os.path.join(out, "lists"), mode="append", partition_by=["list"])
-    stored = spark.read.parquet(os.path.join(out, "lists"))
-    write_table(rejected, os.path.join(out, "rejected"))
+    write_table(rejected, os.path.join(out, "rejected", run))
+    write_table(lists, os.path.join(out, "lists", run), partition_by=["list"])
+    stored = spark.read.schema(lists.schema).parquet(os.path.join(out, "lists", run)).select(*lists.columns)
     write_table(mark_rows(products, stored, ["stock_num", "manu_code"], "status", "A"), os.path.join(out, "products"))
-    stored = stored.select("list", "stock_num", "manu_code", "unit_price", "unit_code")
-    return stored, spark.read.parquet(os.path.join(out, "rejected"))
+    return stored, spark.read.schema(rejected.schema).parquet(os.path.join(out, "rejected", run))
 
 
 def run_reprice_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -311,7 +311,7 @@ def run_customers_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_state(shoppers: DataFrame) -> DataFrame:
     """The trimmed, upper-cased state held by most shoppers (one row, or none)."""
     counts = (
-        shoppers.select(norm_code("state").alias("state"))
+        shoppers.select(norm_state("state").alias("state"))
         .filter(F.col("state").isNotNull())
         .groupBy("state")
         .agg(F.count(F.lit(1)).alias("customers"))
@@ -332,7 +332,7 @@ def monthly_top_state_sales(
     The ranking is matched on product type only, whatever the manufacturer.
     """
     state_customers = (
-        shoppers.select("customer_num", "lname", "fname", norm_code("state").alias("state"))
+        shoppers.select("customer_num", "lname", "fname", norm_state("state").alias("state"))
         .join(top_state(shoppers), "state", "left_semi")
         .select("customer_num", last_first("lname", "fname").alias("customer_name"))
     )

@@ -13,14 +13,14 @@ from orderflow.functions.columns import line_amount, money, norm_code
 from orderflow.plans.jobs import checked_lines, route_statement_lines
 from orderflow.plans.quality import late_loaded_lines
 from orderflow.sources.tables import SCHEMAS, write_table
-from orderflow.streaming.runner import batch_path, file_stream, read_batches, run_available, write_batch
+from orderflow.streaming.runner import batch_path, file_stream, read_batches, run_available, write_batch, write_new_rows
 
 LINE_SCHEMA = SCHEMAS["order_lines"]
 LINE_COLUMNS = LINE_SCHEMA.fieldNames()
 
 
 def stream_manufacturer_units(
-    spark: SparkSession, source_dir: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running lines, units and revenue per manufacturer.
 
@@ -58,35 +58,21 @@ def current_totals(spark: SparkSession, updates: str) -> DataFrame:
 
 
 def stream_order_line_dedupe(
-    spark: SparkSession,
-    source_dir: str,
-    out: str,
-    checkpoint: str,
-    files_per_batch: int = 1,
-    max_delay: str = "1 hour",
+    spark: SparkSession, source_dir: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Pass each distinct order line on once, even when a copy arrives in a later batch.
 
-    Streaming deduplication over all eight columns keeps the rows seen in
-    Spark's state store; the watermark on ``loaded_at`` (exact copies share
-    it) lets state older than ``max_delay`` behind the newest load be dropped,
-    so state stays bounded while the stream runs for years.
+    A batch is compared with the lines already written for the days of its own
+    ``loaded_at`` values. So a line is never lost for being late, and what must
+    be read stays bounded by those days while the stream runs for years.
     """
     lines = file_stream(spark, source_dir, LINE_SCHEMA, files_per_batch)
-    # Watermarks need a zone-aware timestamp; the cast copy of loaded_at is
-    # part of the key, so it changes nothing about which rows are equal.
-    distinct = (
-        lines.withColumn("event_at", F.col("loaded_at").cast("timestamp"))
-        .withWatermark("event_at", max_delay)
-        .dropDuplicates([*LINE_COLUMNS, "event_at"])
-        .drop("event_at")
-    )
     rows = os.path.join(out, "rows")
 
-    def handle(new_rows: DataFrame, batch_id: int) -> None:
-        write_batch(new_rows, rows, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_new_rows(batch, rows, batch_id, LINE_COLUMNS, "loaded_at")
 
-    run_available(distinct, handle, checkpoint, "stream_order_line_dedupe")
+    run_available(lines, handle, checkpoint, "stream_order_line_dedupe")
     return read_batches(spark, rows, LINE_SCHEMA).select(*LINE_COLUMNS)
 
 
@@ -96,7 +82,7 @@ def stream_late_line_alerts(
     orders: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     max_days: int = 30,
 ) -> DataFrame:
     """Alert on lines loaded more than ``max_days`` after their order date.
@@ -122,7 +108,7 @@ def stream_permission_gate(
     permissions: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Check every arriving line's permission and settle whole statements.
 

@@ -65,7 +65,7 @@ def stream_price_history(
     history: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each micro-batch's new history rows to ``out/rows/batch=<id>``.
 
@@ -95,6 +95,16 @@ def _log_schema() -> T.StructType:
     return T.StructType(base.fields + [T.StructField("stmt_id", T.LongType())])
 
 
+CHANGE_SCHEMA = T.StructType(
+    [
+        T.StructField("stmt_id", T.LongType()),
+        T.StructField("stock_num", T.LongType()),
+        T.StructField("manu_code", T.StringType()),
+        T.StructField("stmt_at", T.TimestampNTZType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("window_day", T.DateType()),
+    ]
+)
 HOUR_COLUMNS = ["window_start", "changes", "products", "statements"]
 
 
@@ -112,7 +122,7 @@ def stream_hourly_price_changes(
     source_dir: str,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     max_delay: dt.timedelta = dt.timedelta(hours=48),
 ) -> DataFrame:
     """Count logged price changes per statement hour, emitting each hour once.
@@ -134,7 +144,7 @@ def stream_hourly_price_changes(
         previous = ledger.before(batch_id).first()["watermark"]
         changes = pairs.select(
             "stmt_id", "stock_num", "manu_code", "stmt_at",
-            F.date_trunc("hour", "stmt_at").alias("window_start"),
+            F.date_trunc("hour", "stmt_at").cast("timestamp_ntz").alias("window_start"),
         ).withColumn("window_day", F.to_date("window_start"))
         write_batch(changes, changes_root, batch_id, partition_by=["window_day"])
         stored = spark.read.schema(changes.schema).parquet(batch_path(changes_root, batch_id))
@@ -142,7 +152,7 @@ def stream_hourly_price_changes(
         candidate = None if latest is None else latest - max_delay
         watermark = max([w for w in (previous, candidate) if w is not None], default=None)
         if watermark is not None and watermark != previous:
-            closing = read_batches(spark, changes_root).filter(
+            closing = read_batches(spark, changes_root, CHANGE_SCHEMA).filter(
                 (F.col("window_day") <= F.lit(watermark.date())) & (_hour_end() <= _ts(watermark))
             )
             if previous is not None:
@@ -164,7 +174,7 @@ def finish_hours(spark: SparkSession, out: str) -> DataFrame:
     changes_root = os.path.join(out, "changes")
     hours_root = os.path.join(out, "hours")
     watermark = _ledger(spark, os.path.join(out, "ledger"), 0).latest().first()["watermark"]
-    changes = read_batches(spark, changes_root)
+    changes = read_batches(spark, changes_root, CHANGE_SCHEMA)
     if watermark is not None:
         changes = changes.filter(_hour_end() > _ts(watermark))
     hour_counts(changes).write.mode("overwrite").parquet(os.path.join(out, "hours_at_end"))

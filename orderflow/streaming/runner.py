@@ -14,6 +14,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,9 +22,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def file_stream(
-    spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = 1
+    spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files in ``source_dir``, oldest first."""
+    """A stream of the Parquet files in ``source_dir``, oldest first; all that are there per batch by default."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -72,6 +73,32 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     return reader.parquet(os.path.join(root, "batch=*"))
 
 
+def new_rows(batch: DataFrame, root: str, batch_id: int, columns: list[str], at: str) -> DataFrame:
+    """Distinct rows of a micro-batch that no earlier batch wrote under ``root``.
+
+    Rows are kept in folders by day of ``at`` (see :func:`write_new_rows`), so
+    only the days that the batch touches are read, however late its rows are.
+    Every column in ``columns`` must agree, NULLs included.
+    """
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(columns).withColumn("arrival_day", F.to_date(at))
+    if not path_exists(spark, root):
+        return rows
+    first, last = rows.agg(F.min("arrival_day"), F.max("arrival_day")).first()
+    schema = T.StructType([*batch.schema.fields, T.StructField("arrival_day", T.DateType())])
+    day = F.col("arrival_day")
+    written = read_batches(spark, root, schema).where(F.col("batch") < batch_id)
+    written = written.where(day.isNull() if first is None else day.between(first, last) | day.isNull())
+    same = [rows[c].eqNullSafe(written[c]) for c in [*columns, "arrival_day"]]
+    return rows.join(written, same, "left_anti")
+
+
+def write_new_rows(batch: DataFrame, root: str, batch_id: int, columns: list[str], at: str) -> DataFrame:
+    """Store the new rows of a micro-batch and read them back, without the day."""
+    write_batch(new_rows(batch, root, batch_id, columns, at), root, batch_id, partition_by=["arrival_day"])
+    return batch.sparkSession.read.schema(batch.schema).parquet(batch_path(root, batch_id))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm

@@ -19,7 +19,7 @@ from orderflow.plans.jobs import PRODUCT_COLUMNS, apply_customer_feed, catalog_i
 from orderflow.plans.prices import soft_delete_price_history
 from orderflow.sources.tables import AUDIT_SCHEMA, CUSTOMER_COLUMNS, SCHEMAS
 from orderflow.streaming.runner import (
-    VersionedTable, batch_path, file_stream, read_batches, run_available, write_batch,
+    VersionedTable, batch_path, file_stream, path_exists, read_batches, run_available, write_batch, write_new_rows,
 )
 
 
@@ -29,16 +29,15 @@ def stream_customer_feed(
     shoppers: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
-    max_delay: str = "1 hour",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the customer table current from the arriving feed; return the final table.
 
-    Redelivered copies (equal in every column, so in ``seq`` and arrival
-    time) are dropped by streaming deduplication with a watermark on the
-    arrival time, so a copy is neither re-applied nor re-audited even when
-    it lands in a later batch. Audit ids continue from the previous batch's
-    largest id, carried in a one-row ledger per batch.
+    Each batch is stored once, without rows that an earlier batch delivered, so
+    a copy is neither applied nor audited again however late it comes. A row
+    with a lower ``seq`` than one already applied to its customer is set aside
+    in ``out/outdated`` instead of overwriting newer data. Audit ids continue
+    from the previous batch's largest id, carried in a one-row ledger per batch.
     """
     customers = VersionedTable(spark, os.path.join(out, "customers"), lambda: shoppers.select(*CUSTOMER_COLUMNS))
     ledger = VersionedTable(
@@ -46,24 +45,35 @@ def stream_customer_feed(
     )
     audit_root = os.path.join(out, "audit")
     rejects_root = os.path.join(out, "rejects")
-
-    def handle(feed: DataFrame, batch_id: int) -> None:
+    feed_schema = SCHEMAS["customer_feed"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        received = write_new_rows(
+            batch, os.path.join(out, "received"), batch_id, feed_schema.fieldNames(), "received_at"
+        )
+        feed = received
+        if path_exists(spark, audit_root):
+            applied = (
+                read_batches(spark, audit_root, AUDIT_SCHEMA)
+                .where(F.col("batch") < batch_id)
+                .groupBy("customer_num")
+                .agg(F.max("seq").alias("applied_seq"))
+            )
+            placed = received.join(applied, "customer_num", "left")
+            outdated = F.coalesce(F.col("seq") < F.col("applied_seq"), F.lit(False))
+            feed = placed.where(~outdated).select(*received.columns)
+            write_batch(placed.where(outdated).select(*received.columns), os.path.join(out, "outdated"), batch_id)
         start = ledger.before(batch_id).first()["max_id"]
         result = apply_customer_feed(customers.before(batch_id), feed, start)
         write_batch(result.audit, audit_root, batch_id)
         write_batch(result.rejects, rejects_root, batch_id)
         customers.write(result.customers, batch_id)
-        top = spark.read.parquet(batch_path(audit_root, batch_id)).agg(F.max("idauditoria")).first()[0]
+        written = spark.read.schema(AUDIT_SCHEMA).parquet(batch_path(audit_root, batch_id))
+        top = written.agg(F.max("idauditoria")).first()[0]
         ledger.write(spark.createDataFrame([(top if top is not None else start,)], "max_id long"), batch_id)
 
-    feed = file_stream(spark, source_dir, SCHEMAS["customer_feed"], files_per_batch)
-    fresh = (
-        feed.withColumn("event_at", F.col("received_at").cast("timestamp"))
-        .withWatermark("event_at", max_delay)
-        .dropDuplicates(["seq", "event_at"])
-        .drop("event_at")
-    )
-    run_available(fresh, handle, checkpoint, "stream_customer_feed")
+    feed = file_stream(spark, source_dir, feed_schema, files_per_batch)
+    run_available(feed, handle, checkpoint, "stream_customer_feed")
     return customers.latest()
 
 
@@ -78,7 +88,7 @@ def stream_history_deletes(
     history: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply arriving delete requests as soft deletes; return the final history table."""
     table = VersionedTable(spark, os.path.join(out, "price_history"), lambda: history)
@@ -98,7 +108,7 @@ def stream_catalog_inserts(
     manufacturers: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply catalog-view inserts as they arrive; return the final manufacturers table.
 
