@@ -19,6 +19,7 @@ from orderflow.llm.frames import free_name, stored, table
 
 MAX_EDITS = 1
 MIN_NEAR_CHARS = 40  # shorter lines must be equal: one edit may change all they say
+MAX_BROADCAST_LINES = 2_000_000  # hashes of 8 bytes
 SOLID = r"[^ \t\x0B\f\r]"
 
 
@@ -73,7 +74,9 @@ def near_pairs(docs: DataFrame, distinct: DataFrame, n_index: int, edits: int) -
     probes = distinct.select(F.col("h").alias("b"), listed(keys[n_index:])).where("key IS NOT NULL")
     met = stored(indexed.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = met.select(F.col("a").alias("h")).union(met.select("b")).distinct()
-    texts = _lines(docs).select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"])
+    # Few enough hashes go to every task, which saves shuffling all lines; more are joined.
+    wanted = F.broadcast(wanted) if 2 * met.count() <= MAX_BROADCAST_LINES else wanted
+    texts = stored(_lines(docs).select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"]), "line-texts")
     verified = (
         met.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a")
         .join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
