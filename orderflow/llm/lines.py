@@ -68,21 +68,29 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def near_pairs(docs: DataFrame, distinct: DataFrame, n_index: int, edits: int) -> DataFrame:
     """(a, b): hashes of different lines at most ``edits`` apart, in both directions."""
-    keys = [c for c in distinct.columns if c.startswith("k")]
-    listed = lambda names: F.explode(F.array(*names)).alias("key")
-    indexed = distinct.select(F.col("h").alias("a"), listed(keys[:n_index])).where("key IS NOT NULL")
-    probes = distinct.select(F.col("h").alias("b"), listed(keys[n_index:])).where("key IS NOT NULL")
-    met = stored(indexed.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    wanted = met.select(F.col("a").alias("h")).union(met.select("b")).distinct()
+    names = [c for c in distinct.columns if c.startswith("k")]
+
+    def listed(own: list[str]) -> DataFrame:
+        return distinct.select("h", F.explode(F.array(*own)).alias("key")).where("key IS NOT NULL")
+
+    # First the keys that join different lines; most keys belong to one line only.
+    ends = [F.min("h").alias("low"), F.max("h").alias("high")]
+    index, probe = (listed(own).groupBy("key").agg(*ends) for own in (names[:n_index], names[n_index:]))
+    several = (index["low"] != index["high"]) | (probe["low"] != probe["high"]) | (index["low"] != probe["low"])
+    shared = stored(index.join(probe, "key").where(several).select("key"), "line-keys")
+    index, probe = (
+        stored(listed(own).join(shared, "key"), f"line-{side}")
+        for side, own in (("index", names[:n_index]), ("probes", names[n_index:]))
+    )
+    wanted = stored(index.select("h").union(probe.select("h")).distinct(), "line-hashes")
     # Few enough hashes go to every task, which saves shuffling all lines; more are joined.
-    wanted = F.broadcast(wanted) if 2 * met.count() <= MAX_BROADCAST_LINES else wanted
+    wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_LINES else wanted
     texts = stored(_lines(docs).select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"]), "line-texts")
-    verified = (
-        met.join(texts.select(F.col("h").alias("a"), F.col("line").alias("x")), "a")
-        .join(texts.select(F.col("h").alias("b"), F.col("line").alias("y")), "b")
-        .where(F.levenshtein("x", "y", edits) >= 0)
-        .select("a", "b")
-    )
+    left = index.join(texts, "h").select("key", F.col("h").alias("a"), F.col("line").alias("x"))
+    right = probe.join(texts, "h").select(F.col("key").alias("probed"), F.col("h").alias("b"), F.col("line").alias("y"))
+    # Verified within the join, so that only true links come out of it.
+    near = (F.col("key") == F.col("probed")) & (F.col("a") != F.col("b")) & (F.levenshtein("x", "y", edits) >= 0)
+    verified = left.join(right, near).select("a", "b").distinct()
     return verified.union(verified.select(F.col("b"), F.col("a")))
 
 
