@@ -215,7 +215,11 @@ def keep_prose(docs: DataFrame) -> DataFrame:
     """
     frame, m = measured(docs)
     model = fit_on(frame.select(m), m)
-    return frame.where(verdict(F.col(m), model)[2]).select(*docs.columns)
+    # A filter moves below computed columns and would repeat them for every
+    # mention; it can't move below an explode, so each text is measured once.
+    once = free_name(frame, "_once")
+    frame = frame.select(*docs.columns, F.explode(F.array(m)).alias(once))
+    return frame.where(verdict(F.col(once), model)[2]).select(*docs.columns)
 
 
 def run_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
