@@ -61,7 +61,7 @@ def ingest_order_lines(
         partition_by=["load_month"],
     )
     write_table(bad, os.path.join(out, "quarantine"))
-    return spark.read.schema(SCHEMAS["order_lines"]).parquet(os.path.join(out, "items"))
+    return spark.read.schema(SCHEMAS["order_lines"]).parquet(os.path.join(out, "items")).select(*LINE_COLUMNS)
 
 
 def run_ingest_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
