@@ -1,10 +1,12 @@
 """Removal of lines that an earlier line repeats, exactly or up to a few edits.
 
-Of equal lines only the first occurrence in the corpus stays. For near matches a
-line is cut into one segment more than the edits allowed, so at least one segment
-of a near match is unchanged. Segments are indexed by line length, number and
-content, and every line probes the few substrings of its own that could be such
-a segment, given both lengths. A banded edit distance verifies the pairs found.
+Of equal lines only the first occurrence in the corpus stays. Near matches may
+differ by one edit for every 20 characters of the shorter line, up to a maximum.
+To find them, a line is cut into one segment more than the edits allowed, half of
+them counted from its start and half from its end. Some segment of a near match is
+then unchanged and has moved by no more characters than segments lie outside it, so
+every line probes the few substrings of its own that could be such a segment. A
+banded edit distance verifies the pairs found.
 
 Everything is computed with DataFrame functions. Lines travel as hashes; texts are
 read again for the pairs to verify only.
@@ -17,43 +19,44 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.frames import free_name, stored, table
 
-MAX_EDITS = 1
-MIN_NEAR_CHARS = 40  # shorter lines must be equal: one edit may change all they say
+CHARS_PER_EDIT = 20
+MAX_EDITS = 8
 MAX_BROADCAST_LINES = 2_000_000  # hashes of 8 bytes
 SOLID = r"[^ \t\x0B\f\r]"
 
 
-def segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """(start, length) of edits + 1 segments of a line, as even as can be; starts count from 0."""
-    base, longer, parts, start = F.floor(length / (edits + 1)), length % (edits + 1), [], F.lit(0)
-    for i in range(edits + 1):
-        size = (base + F.when(longer > edits - i, 1).otherwise(0)).cast("int")
-        parts.append((start, size))
-        start = start + size
-    return parts
+def allowed_edits(length: Column, edits: int = MAX_EDITS) -> Column:
+    """How many edits a line of this length may be away from a longer or equally long one."""
+    return F.least(F.floor(length / CHARS_PER_EDIT), F.lit(edits)).cast("int")
 
 
-def _key(line: Column, length: Column, number: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length.cast("int"), F.lit(number), F.substring(line, start + 1, size))
+def _level(length: Column, edits: int) -> Column:
+    """The least length of the lines that are cut like one of this length."""
+    longest = 2 * CHARS_PER_EDIT * edits  # longer segments, which fewer lines share
+    return F.when(length >= longest, longest).otherwise(allowed_edits(length, edits) * CHARS_PER_EDIT)
 
 
-def index_keys(line: Column, edits: int = MAX_EDITS) -> list[Column]:
-    length = F.length(line)
-    return [_key(line, length, i, start, size) for i, (start, size) in enumerate(segments(length, edits))]
+def segment_keys(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+    """(h, key, own) of all substrings that may be an unchanged segment of a line no longer than this one.
 
-
-def probe_keys(line: Column, edits: int = MAX_EDITS) -> list[Column]:
-    """Keys of all substrings that may be an unchanged segment of a line no longer than this one.
-
-    Counting edits from the left and from the right bounds how far a segment can have moved.
+    ``own`` marks the segments of the line itself.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        length = F.length(line) - shorter
-        for i, (start, size) in enumerate(segments(length, edits)):
-            low, high = max(-i, shorter - (edits - i)), min(i, shorter + edits - i)
-            keys += [_key(line, length, i, start + shift, size) for shift in range(low, high + 1)]
-    return keys
+    length = F.length("line")
+    levels = F.array_distinct(F.array(_level(length, edits), _level(length - allowed_edits(length, edits), edits)))
+    cut = lines.select("h", "line", F.posexplode(levels).alias("lower", "level")).where("level > 0")
+    parts = allowed_edits(F.col("level"), edits) + 1
+    size = F.floor(F.col("level") / parts).cast("int")
+    numbered = cut.select("h", "line", "lower", "level", size.alias("size"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("number"))
+    # Even numbers count from the start and odd ones from the end. Each segment is cut out
+    # with the places around it, so that long lines are not read for every place.
+    reach = F.floor(F.col("number") / 2).cast("int")
+    start = F.when(F.col("number") % 2 == 0, F.col("size") * reach).otherwise(length - F.col("size") * (reach + 1))
+    around = F.substring("line", start - reach + 1, F.col("size") + 2 * reach)
+    placed = numbered.select(
+        "h", "lower", "level", "size", "number", around.alias("around"), F.posexplode(F.sequence(-reach, reach)).alias("place", "shift")
+    )
+    key = F.xxhash64("level", "number", F.substring("around", F.col("place") + 1, F.col("size")))
+    return placed.select("h", key.alias("key"), F.expr("lower = 0 AND shift = 0").alias("own"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -66,42 +69,36 @@ def _lines(docs: DataFrame) -> DataFrame:
     return each.select("doc", place.alias("place"), "number", "line", F.xxhash64("line", F.length("line")).alias("h"))
 
 
-def near_pairs(docs: DataFrame, distinct: DataFrame, n_index: int, edits: int) -> DataFrame:
-    """(a, b): hashes of different lines at most ``edits`` apart, in both directions."""
-    names = [c for c in distinct.columns if c.startswith("k")]
-
-    def listed(own: list[str]) -> DataFrame:
-        return distinct.select("h", F.explode(F.array(*own)).alias("key")).where("key IS NOT NULL")
-
-    # First the keys that join different lines; most keys belong to one line only.
-    ends = [F.min("h").alias("low"), F.max("h").alias("high")]
-    index, probe = (listed(own).groupBy("key").agg(*ends) for own in (names[:n_index], names[n_index:]))
-    several = (index["low"] != index["high"]) | (probe["low"] != probe["high"]) | (index["low"] != probe["low"])
-    shared = stored(index.join(probe, "key").where(several).select("key"), "line-keys")
-    index, probe = (
-        stored(listed(own).join(shared, "key"), f"line-{side}")
-        for side, own in (("index", names[:n_index]), ("probes", names[n_index:]))
-    )
-    wanted = stored(index.select("h").union(probe.select("h")).distinct(), "line-hashes")
+def near_pairs(docs: DataFrame, edits: int) -> DataFrame:
+    """(a, b): hashes of different lines that are near matches, in both directions."""
+    lines = _lines(docs).select("h", "line")
+    keys = segment_keys(lines, edits)
+    # First the keys that join different lines; most belong to one line only.
+    ends = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max("own").alias("cut"))
+    shared = _small(stored(ends.where("low != high AND cut").select("key"), "line-keys"))
+    probe = stored(keys.join(shared, "key", "left_semi").distinct(), "line-probes")
+    index = probe.where("own")
     # Few enough hashes go to every task, which saves shuffling all lines; more are joined.
-    wanted = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_LINES else wanted
-    texts = stored(_lines(docs).select("h", "line").join(wanted, "h", "left_semi").dropDuplicates(["h"]), "line-texts")
+    wanted = _small(stored(probe.select("h").distinct(), "line-hashes"))
+    texts = stored(lines.join(wanted, "h", "left_semi").dropDuplicates(["h"]), "line-texts")
     left = index.join(texts, "h").select("key", F.col("h").alias("a"), F.col("line").alias("x"))
     right = probe.join(texts, "h").select(F.col("key").alias("probed"), F.col("h").alias("b"), F.col("line").alias("y"))
     # Verified within the join, so that only true links come out of it.
-    near = (F.col("key") == F.col("probed")) & (F.col("a") != F.col("b")) & (F.levenshtein("x", "y", edits) >= 0)
-    verified = left.join(right, near).select("a", "b").distinct()
+    ordered = (F.col("key") == F.col("probed")) & (F.col("a") != F.col("b")) & (F.length("x") <= F.length("y"))
+    near = F.levenshtein("x", "y", edits).between(F.lit(0), allowed_edits(F.length("x"), edits))
+    verified = left.join(right, ordered & near).select("a", "b").distinct()
     return verified.union(verified.select(F.col("b"), F.col("a")))
 
 
+def _small(hashes: DataFrame) -> DataFrame:
+    return F.broadcast(hashes) if hashes.count() <= MAX_BROADCAST_LINES else hashes
+
+
 def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """doc (hash of id and text) and the sorted numbers of its lines that an earlier line repeats."""
     lines = _lines(docs)
-    index, probe = index_keys(F.col("line"), edits), probe_keys(F.col("line"), edits)
-    long_enough = F.length("line") >= max(MIN_NEAR_CHARS, edits + 1)
-    keyed = [F.max(F.when(long_enough, k)).alias(f"k{i:02d}") for i, k in enumerate(index + probe)]
-    distinct = stored(lines.groupBy("h").agg(F.min("place").alias("first"), F.count("*").alias("n"), *keyed), "lines")
-    near = near_pairs(docs, distinct, len(index), edits)
+    distinct = stored(lines.groupBy("h").agg(F.min("place").alias("first"), F.count("*").alias("n")), "lines")
+    near = near_pairs(docs, edits)
     linked = (
         near.join(distinct.select(F.col("h").alias("b"), "first"), "b").groupBy(F.col("a").alias("h")).agg(F.min("first").alias("other"))
     )

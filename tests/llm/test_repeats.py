@@ -69,34 +69,58 @@ def test_earlier_strings(make_docs, odd_texts):
     assert collections.Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
 
 
-def within_one_edit(a: str, b: str) -> bool:
-    variants = {a[:i] + a[i + 1 :] for i in range(len(a))}
-    return a == b or b in variants or any(b[:i] + b[i + 1 :] in variants | {a} for i in range(len(b)))
+def distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def near(a: str, b: str, most: int = 8) -> bool:
+    return a == b or distance(a, b) <= min(len(a) // 20, len(b) // 20, most)
+
+
+def edited(rng: random.Random, line: str, edits: int) -> str:
+    """``line`` after so many random insertions, deletions and replacements."""
+    for _ in range(edits):
+        at = rng.randrange(len(line))
+        line = line[:at] + rng.choice(["", "Z", "Z" + line[at]]) + line[at + 1 :]
+    return line
 
 
 def test_repeated_lines(make_docs, prose):
     rng = random.Random(5)
-    base = [prose(200 + i, 9) for i in range(12)]
-    near = [x[:7] + "Z" + x[7 + rng.randint(0, 1) :] for x in base]
-    docs = ["\n".join(rng.choices([*base, *near, "ab", "ac", "", " "], k=rng.randint(1, 9))) for _ in range(40)]
+    base = [prose(200 + i, 3 + 4 * i) for i in range(12)]
+    changed = [edited(rng, x, max(1, min(len(x) // 20, 8) + rng.randint(-1, 1))) for x in base]
+    docs = ["\n".join(rng.choices([*base, *changed, "ab", "ac", "", " "], k=rng.randint(1, 9))) for _ in range(40)]
     docs += [docs[0], "", None]
-    kept_lines: list[str] = []
+    kept_lines: set[str] = set()
     rows = {r.doc_id: r.text for r in lines.drop_repeated_lines(make_docs(docs)).collect()}
     for doc, text in enumerate(docs):
         kept = []
         for line in (text or "").split("\n"):
-            far = all(line != k and not (min(len(line), len(k)) >= 40 and within_one_edit(line, k)) for k in kept_lines)
-            kept += [line] if far or not line.strip() else []
-            kept_lines += [line] if line.strip() else []
+            kept += [line] if not line.strip() or not any(near(line, k) for k in kept_lines) else []
+            kept_lines |= {line} if line.strip() else set()
         assert rows[doc] == (None if text is None else "\n".join(kept)), doc
 
 
-def test_two_edits_are_found_when_asked(make_docs, prose):
+def test_near_lines_of_every_length_are_found(make_docs, prose):
+    rng = random.Random(8)
+    base = [prose(1000 + n, 200)[:n].strip().ljust(n, "x") for n in range(20, 400, 3)]
+    changed = [edited(rng, x, min(len(x) // 20, 8)) for x in base]
+    rows = {r.doc_id: r.text for r in lines.drop_repeated_lines(make_docs(base + changed)).collect()}
+    for i, (old, new) in enumerate(zip(base, changed)):
+        assert (rows[i], rows[len(base) + i]) == (old, "" if near(old, new) else new)
+
+
+def test_fewer_edits_can_be_asked(make_docs, prose):
     line = prose(7, 15)
     changed = line[:5] + line[6:30] + "QQ"[:1] + line[30:]
     docs = make_docs([line, changed])
-    assert [r.text for r in lines.drop_repeated_lines(docs, edits=2).orderBy("doc_id").collect()] == [line, ""]
-    assert [r.text for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [line, changed]
+    for edits, second in ((8, ""), (2, ""), (1, changed)):
+        assert [r.text for r in lines.drop_repeated_lines(docs, edits=edits).orderBy("doc_id").collect()] == [line, second]
 
 
 def plain_fingerprint(text: str | None) -> int:
