@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import texts
@@ -177,16 +177,24 @@ def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
 
-def fingerprinted(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint ``fp`` (signed) of every row; only doc_id and text are read."""
+def fingerprinted(docs: DataFrame, width: int = SHINGLE_WORDS, **also: Column) -> DataFrame:
+    """doc_id, the numbers named in ``also`` and fingerprint ``fp`` (signed) of every row."""
+    names = ["doc_id", *also]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in texts.slices(batch, "text", texts.SLICE_BYTES // 2):
                 fp = fingerprints(part.column("text"), width).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fp)], ["doc_id", "fp"])
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(fp)], [*names, "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, fp long")
+    read = docs.select(F.col("doc_id").cast("long"), *(c.alias(n) for n, c in also.items()), "text")
+    return read.mapInArrow(measure, ", ".join(f"{n} long" for n in [*names, "fp"]))
+
+
+def _placed(nodes: DataFrame, radius: int) -> DataFrame:
+    """``nodes``, one row for every fingerprint, with the ``component`` that links lead to."""
+    component = connected_components(near_links(nodes, radius)).withColumnRenamed("node", "fp")
+    return nodes.join(component, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
 
 
 def grouped(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
@@ -196,25 +204,27 @@ def grouped(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -
     Rows without an id take part; a group of only such rows has a null component.
     """
     prints = stored(fingerprinted(docs, width), "fingerprints")
-    nodes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "nodes")
-    component = connected_components(near_links(nodes, radius)).withColumnRenamed("node", "fp")
-    placed = nodes.join(component, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    placed = _placed(stored(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "nodes"), radius)
     smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = placed.join(smallest, "component").select("fp", "component_id")
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` of which no earlier near duplicate exists, with all their columns.
+    """One row of ``docs`` for each group of near duplicates, with all its columns.
 
-    The row with the smallest doc_id of a group stays. Of repeated rows with that
-    id one stays; rows without an id stay.
+    The row with the smallest doc_id of a group stays, or one without an id if no
+    row has one. Of several such rows that with the smallest text hash stays, and
+    of repeated rows one.
     """
-    flag = free_name(docs, "_drop")
-    groups = grouped(docs, width, radius)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct().withColumn(flag, F.lit(True))
-    kept = docs.join(extra.hint("shuffle_hash"), "doc_id", "left").where(F.col(flag).isNull())
-    return kept.select(*docs.columns)
+    row = free_name(docs, "_row")
+    # Numbers are given once and stored, since a second reading may number the rows differently.
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    prints = fingerprinted(rows, width, digest=F.xxhash64("text"), row=F.col(row))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest", "row")
+    nodes = stored(prints.groupBy("fp").agg(F.min(order).alias("least")), "nodes")
+    first = _placed(nodes, radius).groupBy("component").agg(F.min("least").alias("least")).select(F.col("least.row").alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

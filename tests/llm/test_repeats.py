@@ -171,7 +171,14 @@ def test_one_near_duplicate_stays(make_docs, prose):
     docs = make_docs([(5, text), (2, text + " end"), (9, prose(2, 400)), (None, text), (7, None)]).withColumnRenamed("lang", "_drop")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {2, 9, 7, None}
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 7, 9]
+
+
+def test_near_duplicates_are_told_apart_by_row(make_docs, prose):
+    repeated, clean, lone = prose(1, 400), prose(2, 400), prose(3, 400)
+    docs = make_docs([(1, repeated), (1, repeated), (4, repeated + " end"), (4, clean), (None, lone), (None, lone), (None, clean)])
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, lone), (1, repeated), (4, clean)]
 
 
 def test_empty_tables(make_docs):
