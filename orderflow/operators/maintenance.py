@@ -178,51 +178,67 @@ def number_rows(
 ) -> DataFrame:
     """1-based position of every row in ``order_by`` order, per ``partition_by`` group.
 
-    Equivalent to ``row_number() OVER (PARTITION BY ... ORDER BY ...)`` but
-    never moves a whole group (or, without groups, the whole table) into one
-    task: rows are range-partitioned on the full sort key, numbered within
-    each range, and shifted by the row counts of the earlier ranges of the
-    same group. The range assignment is checkpointed once, because range
-    bounds come from sampling and must not change between the two passes.
-    ``order_by`` should be unique within a group so positions are stable.
+    Equivalent to ``row_number() OVER (PARTITION BY ... ORDER BY ...)``, but
+    spread over many tasks. ``order_by`` should be unique within a group so
+    positions are stable.
+    """
+    numbered = _across_ranges(df, F.row_number(), F.count(F.lit(1)), order_by, partition_by, name, num_partitions)
+    return numbered.withColumn(name, F.col(name).cast("long"))
+
+
+def running_total(
+    df: DataFrame,
+    value: Column,
+    order_by: Sequence[str | Column],
+    partition_by: Sequence[str] = (),
+    name: str = "running_total",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Sum of ``value``, never NULL, over this row and all before it in ``order_by`` order, per group."""
+    return _across_ranges(df, F.sum(value), F.sum(value), order_by, partition_by, name, num_partitions)
+
+
+def _across_ranges(
+    df: DataFrame,
+    so_far: Column,
+    total: Column,
+    order_by: Sequence[str | Column],
+    partition_by: Sequence[str],
+    name: str,
+    num_partitions: int | None,
+) -> DataFrame:
+    """A value that adds up in ``order_by`` order: ``so_far`` within a run of rows, ``total`` over a whole one.
+
+    Never moves a whole group (or, without groups, the whole table) into one
+    task: rows are range-partitioned on the full sort key, added up within
+    each range, and shifted by the totals of the earlier ranges of the same
+    group. The range assignment is checkpointed once, because range bounds come
+    from sampling and must not change between the two passes.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*partition_by, *order_by]
     ranged = (
-        df.repartitionByRange(n, *keys)
+        df.repartitionByRange(n, *partition_by, *order_by)
         .withColumn("_range", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    local = ranged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_range", *partition_by).orderBy(*order_by)),
-    )
-    counts = ranged.groupBy("_range", *partition_by).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*partition_by)
-                .orderBy("_range")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
+    rows = Window.partitionBy("_range", *partition_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", so_far.over(rows))
+    totals = ranged.groupBy("_range", *partition_by).agg(total.alias("_total"))
+    earlier = Window.partitionBy(*partition_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Group keys may be NULL (one group, as in PARTITION BY), so match them null-safely.
-    offsets = offsets.select(
+    offsets = totals.select(
         F.col("_range").alias("_o_range"),
         *[F.col(c).alias(f"_o_{c}") for c in partition_by],
-        "_offset",
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
     )
     cond = [F.col("_range") == F.col("_o_range")] + [
         F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in partition_by
     ]
     return (
         local.join(offsets, cond, "inner")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        .withColumn(name, F.col("_offset") + F.col("_local"))
         .drop("_range", "_local", "_offset", "_o_range", *[f"_o_{c}" for c in partition_by])
     )
 

@@ -96,6 +96,17 @@ def relational_division(
     )
 
 
+def distinct_per_key(df: DataFrame, key: str, item: str, name: str) -> DataFrame:
+    """Number of distinct non-NULL ``item`` values of each ``key``.
+
+    Spark's own distinct count sends all items of a key to one task. Here the
+    distinct pairs are found first, spread by key and item, and then only
+    counted, with a partial count before the shuffle.
+    """
+    pairs = df.where(F.col(item).isNotNull()).select(key, item).distinct()
+    return pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
 def any_match(df: DataFrame) -> bool:
     """Does ``df`` have any row? Stops at the first row found."""
     return not df.isEmpty()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import norm_code, norm_state, too_long
-from orderflow.operators.validation import reject_rows
+from orderflow.operators.validation import first_violation, reject_rows
 from orderflow.session import work_dir
 from orderflow.sources.tables import CUSTOMER_WIDTHS, SCHEMAS, read_declared, table_path, write_table
 
@@ -35,17 +35,22 @@ def order_line_rules() -> list:
     ]
 
 
+def checked_order_lines(lines: DataFrame, orders: DataFrame, distinct: bool = True) -> DataFrame:
+    """The lines, exact copies once unless ``distinct`` is off, with the first rule each breaks as ``reason``."""
+    known = orders.select("order_num").distinct().withColumn("_order", F.lit(True))
+    rows = (lines.distinct() if distinct else lines).join(known, "order_num", "left")
+    return rows.withColumn("reason", first_violation(order_line_rules())).select(*LINE_COLUMNS, "reason")
+
+
 def clean_order_lines(lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean items, quarantined rows with reason).
 
     Distinct stored rows, each checked once; rows sharing a line key with
     different contents are all kept (a separate check reports them).
     """
-    known = orders.select("order_num").distinct().withColumn("_order", F.lit(True))
-    distinct = lines.distinct().join(known, "order_num", "left")
-    good, bad = reject_rows(distinct, order_line_rules())
-    clean = good.withColumn("manu_code", norm_code("manu_code")).select(*LINE_COLUMNS)
-    return clean, bad.select(*LINE_COLUMNS, "reason")
+    checked = checked_order_lines(lines, orders)
+    clean = checked.where("reason IS NULL").withColumn("manu_code", norm_code("manu_code"))
+    return clean.select(*LINE_COLUMNS), checked.where("reason IS NOT NULL")
 
 
 def ingest_order_lines(

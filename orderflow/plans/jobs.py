@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,9 @@ from orderflow.functions.columns import (
 from orderflow.operators.maintenance import (
     apply_feed, assign_ids, insert_missing_parents, mark_rows, number_rows, route_rows, upsert,
 )
+from orderflow.operators.relational import distinct_per_key
 from orderflow.operators.validation import reject_groups, reject_rows
+from orderflow.plans.common import customer_lines
 from orderflow.plans.reports import product_catalog
 from orderflow.plans.sales import permission_grants
 from orderflow.session import work_dir
@@ -37,6 +39,7 @@ from orderflow.sources.tables import (
     AUDIT_SCHEMA, CUSTOMER_COLUMNS, CUSTOMER_COPY_COLUMNS, CUSTOMER_STATS_SCHEMA, SCHEMAS,
     conform, load_tables, scan_table, write_table,
 )
+from orderflow.streaming.runner import batch_path, read_batches, write_batch
 
 STATS_COLUMNS = ["ordersqty", "maxdate", "uniqueProducts"]
 
@@ -55,17 +58,15 @@ def customer_stats(customers: DataFrame, orders: DataFrame, lines: DataFrame) ->
     """Order count, latest order date and distinct product types per customer.
 
     Orders and lines are aggregated separately so lines never multiply order
-    counts. A customer without orders gets (0, NULL, 0).
+    counts, and before they meet the customers, so a customer with very many of
+    them is spread over many tasks. A customer without orders gets (0, NULL, 0).
     """
     keys = customers.select("customer_num")
-    order_stats = orders.join(keys, "customer_num", "left_semi").groupBy("customer_num").agg(
+    order_stats = orders.groupBy("customer_num").agg(
         F.count(F.lit(1)).alias("ordersqty"), F.max("order_date").alias("maxdate")
     )
-    type_stats = (
-        lines.select("order_num", "stock_num")
-        .join(orders.select("order_num", "customer_num").join(keys, "customer_num", "left_semi"), "order_num")
-        .groupBy("customer_num")
-        .agg(F.countDistinct("stock_num").alias("uniqueProducts"))
+    type_stats = distinct_per_key(
+        customer_lines(lines, orders, "stock_num"), "customer_num", "stock_num", "uniqueProducts"
     )
     return keys.join(order_stats, "customer_num", "left").join(type_stats, "customer_num", "left").select(
         "customer_num",
@@ -110,7 +111,7 @@ def incremental_stats_refresh(
     orders: DataFrame,
     new_lines: DataFrame,
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge newly loaded lines into the statistics table; return (stats, bought pairs).
+    """Merge newly loaded lines into the statistics table; return (stats, newly bought pairs).
 
     Only customers the new lines touch are recomputed: their order count and
     latest date from the orders table, their distinct types as the stored
@@ -121,7 +122,7 @@ def incremental_stats_refresh(
     touched = new_pairs.select("customer_num").distinct().join(
         shoppers.select("customer_num"), "customer_num", "left_semi"
     )
-    order_stats = orders.join(touched, "customer_num", "left_semi").groupBy("customer_num").agg(
+    order_stats = orders.groupBy("customer_num").agg(
         F.count(F.lit(1)).alias("ordersqty"), F.max("order_date").alias("maxdate")
     )
     added_counts = added.groupBy("customer_num").agg(F.count(F.lit(1)).alias("_added"))
@@ -139,42 +140,43 @@ def incremental_stats_refresh(
         )
     )
     next_stats = upsert(conform(stats, CUSTOMER_STATS_SCHEMA), fresh, ["customer_num"], STATS_COLUMNS)
-    return next_stats, bought.unionByName(added.select("customer_num", "stock_num"))
+    return next_stats, added.select("customer_num", "stock_num")
 
 
 CUTOFF_SCHEMA = T.StructType([T.StructField("cutoff", T.TimestampNTZType())])
 
 
-def write_cutoff(spark: SparkSession, path: str, merged: DataFrame, previous: dt.datetime) -> None:
-    """Record the first load time not yet merged: just after the latest merged line."""
-    latest = merged.agg(F.max("loaded_at")).first()[0]
-    cutoff = previous if latest is None else latest + dt.timedelta(microseconds=1)
-    spark.createDataFrame([(cutoff,)], CUTOFF_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+def write_stats_state(spark: SparkSession, state_dir: str, run: int, stats: DataFrame, pairs: DataFrame, cutoff: dt.datetime) -> None:
+    """Store what run ``run`` made of the statistics: the cutoff last, which marks the run as done."""
+    write_batch(stats, os.path.join(state_dir, "stats"), run)
+    write_batch(pairs, os.path.join(state_dir, "bought"), run)
+    write_batch(spark.createDataFrame([(cutoff,)], CUTOFF_SCHEMA).coalesce(1), os.path.join(state_dir, "cutoff"), run)
 
 
-def incremental_stats_job(
-    spark: SparkSession, tables_dir: str, state_dir: str, out: str
-) -> DataFrame:
-    """Bring ``state_dir`` (stats, bought pairs, cutoff) up to date into ``out``.
+def incremental_stats_job(spark: SparkSession, tables_dir: str, state_dir: str) -> DataFrame:
+    """Bring the statistics under ``state_dir`` up to date and return them.
 
-    ``state_dir/cutoff`` holds the first load time not yet merged. Only order lines
-    loaded at or after it are read (the filter reaches the Parquet scan), and
-    the next cutoff, just after the latest line merged, is recorded in ``out``.
-    Lines loaded later with an earlier ``loaded_at`` would be missed, as with
-    any load-time watermark.
+    The state has a folder per run for the statistics, the pairs that the run
+    added, and the first load time not yet merged. Only order lines loaded at or
+    after that are read (the filter reaches the Parquet scan). A run that broke
+    off is repeated from the state before it. Lines loaded later with an earlier
+    ``loaded_at`` would be missed, as with any load-time watermark.
     """
-    cutoff = spark.read.parquet(os.path.join(state_dir, "cutoff")).first()["cutoff"]
+    done, cutoff = (
+        read_batches(spark, os.path.join(state_dir, "cutoff"))
+        .agg(F.max("batch"), F.max_by("cutoff", "batch")).first()
+    )
     shoppers, orders = load_tables(spark, tables_dir, "shoppers", "purchase_orders")
     new_lines = scan_table(spark, tables_dir, "order_lines").filter(
         F.col("loaded_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     ).checkpoint(eager=True)
-    stats = spark.read.parquet(os.path.join(state_dir, "stats"))
-    bought = spark.read.parquet(os.path.join(state_dir, "bought"))
-    next_stats, next_bought = incremental_stats_refresh(stats, bought, shoppers, orders, new_lines)
-    write_table(next_stats, os.path.join(out, "stats"))
-    write_table(next_bought, os.path.join(out, "bought"))
-    write_cutoff(spark, os.path.join(out, "cutoff"), new_lines, cutoff)
-    return spark.read.parquet(os.path.join(out, "stats"))
+    stats = spark.read.parquet(batch_path(os.path.join(state_dir, "stats"), done))
+    bought = read_batches(spark, os.path.join(state_dir, "bought")).where(F.col("batch") <= done).drop("batch")
+    next_stats, added = incremental_stats_refresh(stats, bought, shoppers, orders, new_lines)
+    latest = new_lines.agg(F.max("loaded_at")).first()[0]
+    next_cutoff = cutoff if latest is None else latest + dt.timedelta(microseconds=1)
+    write_stats_state(spark, state_dir, done + 1, next_stats, added, next_cutoff)
+    return spark.read.parquet(batch_path(os.path.join(state_dir, "stats"), done + 1))
 
 
 # --- customer migration ---------------------------------------------------------------
@@ -273,6 +275,13 @@ def run_migrate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 PRICE_CEILING = Decimal("9999.99")
 
 
+def volume_price(units: Column, pct: str | Decimal, min_units: int, damping: str | Decimal) -> tuple[Column, Column]:
+    """(list, exact new price) of a product that sold ``units``: high volumes rise less."""
+    high = F.coalesce(units >= min_units, F.lit(False))
+    price = F.when(high, uplift("unit_price", pct, damping)).otherwise(uplift("unit_price", pct))
+    return F.when(high, F.lit("high")).otherwise(F.lit("low")), round_half_away(price)
+
+
 def repriced_products(
     products: DataFrame,
     lines: DataFrame,
@@ -289,13 +298,9 @@ def repriced_products(
         .groupBy("stock_num", "manu_code")
         .agg(F.sum("quantity").alias("_units"))
     )
-    high = F.coalesce(F.col("_units") >= min_units, F.lit(False))
+    price_list, price = volume_price(F.col("_units"), pct, min_units, damping)
     return in_range.join(units, ["stock_num", "manu_code"], "left").select(
-        F.when(high, F.lit("high")).otherwise(F.lit("low")).alias("list"),
-        "stock_num", "manu_code", "unit_code",
-        round_half_away(
-            F.when(high, uplift("unit_price", pct, damping)).otherwise(uplift("unit_price", pct))
-        ).alias("new_price"),
+        price_list.alias("list"), "stock_num", "manu_code", "unit_code", price.alias("new_price")
     )
 
 

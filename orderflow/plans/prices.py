@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.columns import norm_code
 from orderflow.operators.maintenance import assign_ids, mark_rows
 from orderflow.session import work_dir
 from orderflow.sources.tables import SCHEMAS, load_tables, write_table
@@ -64,13 +65,13 @@ def log_price_changes(images: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def run_log_price_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Log the changes and append them to a new version of the price history."""
+    """Log the changes; the new rows are added to ``out/price_history``, and no stored row is copied."""
     images, history = load_tables(spark, tables_dir, "product_images", "price_history")
     out = out or work_dir(spark, "log_price_changes")
     logged = log_price_changes(images, history)
     write_table(logged, f"{out}/logged")
     stored = spark.read.parquet(f"{out}/logged")
-    write_table(history.unionByName(stored.select(*HISTORY_COLUMNS)), f"{out}/price_history")
+    write_table(stored.select(*HISTORY_COLUMNS), f"{out}/price_history", mode="append")
     return stored.select(*LOG_COLUMNS)
 
 
@@ -169,3 +170,53 @@ def price_change_stats(history: DataFrame) -> DataFrame:
 def run_price_change_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     (history,) = load_tables(spark, tables_dir, "price_history")
     return price_change_stats(history)
+
+
+# --- effect of price changes ---------------------------------------------------------
+
+def daily_product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Units and orders of each product on each order date; undated lines drop out.
+
+    An order has one date, so its orders of several days can be added up.
+    """
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_num", F.col("order_date").alias("day"))
+    sold = lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code"), "quantity")
+    per_order = sold.join(dated, "order_num").groupBy("stock_num", "manu_code", "day", "order_num").agg(
+        F.sum("quantity").alias("units")
+    )
+    return per_order.groupBy("stock_num", "manu_code", "day").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"), F.count(F.lit(1)).alias("orders")
+    )
+
+
+def price_change_effect(history: DataFrame, lines: DataFrame, orders: DataFrame, days: int = 30) -> DataFrame:
+    """Units and orders of a product in the ``days`` days before and from each active price change.
+
+    Lines are first summed up per product and day. The sums around a day are
+    then taken once for every product and day with a change, by a window over
+    the days of a product, so the work doesn't grow with the number of lines or
+    changes of one product, and a day can count for several changes.
+    """
+    key = ["stock_num", "manu_code", "day"]
+    changes = _active(history).withColumn("day", F.to_date("fechahora"))
+    changed_days = changes.select(*key).distinct().withColumn("changed", F.lit(True))
+    sales = daily_product_sales(lines, orders)
+    by_day = Window.partitionBy("stock_num", "manu_code").orderBy(F.unix_date("day"))
+    before, after = by_day.rangeBetween(-days, -1), by_day.rangeBetween(0, days - 1)
+    around = sales.unionByName(changed_days, allowMissingColumns=True).select(
+        *key, "changed",
+        *[
+            F.coalesce(F.sum(measure).over(window), F.lit(0)).cast("long").alias(f"{measure}_{name}")
+            for measure in ("units", "orders")
+            for name, window in (("before", before), ("after", after))
+        ],
+    )
+    return changes.join(around.where("changed"), key).select(
+        "stock_historia_id", "stock_num", "manu_code", "fechahora", "unit_price_old", "unit_price_new",
+        "units_before", "units_after", "orders_before", "orders_after",
+    )
+
+
+def run_price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history, lines, orders = load_tables(spark, tables_dir, "price_history", "order_lines", "purchase_orders")
+    return price_change_effect(history, lines, orders)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.functions.columns import last_first, line_amount, money, norm_code, norm_state
+from orderflow.functions.columns import MONEY, decimal_lit, last_first, line_amount, money, norm_code, norm_state
+from orderflow.operators.maintenance import running_total
 from orderflow.operators.relational import in_subquery_list, relational_division, top_groups
 from orderflow.plans.common import customer_lines, per_order_spend
 from orderflow.session import work_dir
@@ -172,6 +173,34 @@ def run_product_revenue_ranking(
     return materialize_ranking(ranking, path or work_dir(spark, "product_revenue_ranking"))
 
 
+def product_abc_classes(
+    ranking: DataFrame, a_share: str = "0.80", b_share: str = "0.95"
+) -> DataFrame:
+    """ABC analysis of the revenue ranking: class A makes up the first ``a_share`` of
+    revenue, B what follows up to ``b_share``, C the rest.
+
+    The product that crosses a limit still belongs to the better class. NULL, zero
+    and negative revenue adds nothing and is class C.
+    """
+    earned = F.when(F.col("revenue") > 0, F.col("revenue")).otherwise(0).cast(T.DecimalType(28, 2))
+    total = ranking.agg(F.coalesce(F.sum(earned), F.lit(0).cast(MONEY))).scalar()
+    order = [F.col("revenue").desc_nulls_last(), F.col("stock_num"), F.col("manu_code")]
+    summed = running_total(ranking.select("stock_num", "manu_code", "revenue"), earned, order, name="running_revenue")
+    before = F.col("running_revenue") - earned
+    return summed.select(
+        "stock_num", "manu_code", "revenue", money(F.col("running_revenue")).alias("running_revenue"),
+        F.when(F.coalesce(F.col("revenue") <= 0, F.lit(True)), "C")
+        .when(before < decimal_lit(a_share) * total, "A")
+        .when(before < decimal_lit(b_share) * total, "B")
+        .otherwise("C")
+        .alias("class"),
+    )
+
+
+def run_product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_abc_classes(run_product_revenue_ranking(spark, tables_dir))
+
+
 def manufacturer_product_counts(
     manufacturers: DataFrame, products: DataFrame, lines: DataFrame, min_products: int = 10
 ) -> DataFrame:
@@ -337,11 +366,12 @@ def monthly_top_state_sales(
         .select("customer_num", last_first("lname", "fname").alias("customer_name"))
     )
     ranked_types = ranking.select("stock_num").distinct()
+    # Customers meet their orders first: the lines are then spread by order, not by customer.
+    state_orders = orders.select("order_num", "customer_num", "order_date").join(state_customers, "customer_num")
     sales = (
         lines.select("order_num", "stock_num", "quantity", "unit_price")
         .join(ranked_types, "stock_num", "left_semi")
-        .join(orders.select("order_num", "customer_num", "order_date"), "order_num")
-        .join(state_customers, "customer_num")
+        .join(state_orders, "order_num")
         .join(product_types.select("stock_num", "description"), "stock_num")
     )
     return (

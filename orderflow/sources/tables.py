@@ -63,6 +63,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("stmt_id", _L), ("stock_historia_id", _L), ("requested_at", _TS),
         ("requested_by", _S),
     ),
+    "repricing_runs": _schema(
+        ("run_id", _L), ("manu_from", _S), ("manu_to", _S), ("pct", T.DecimalType(5, 3)), ("run_at", _TS),
+    ),
     "catalog_inserts": _schema(
         ("seq", _L), ("stock_num", _L), ("description", _S), ("manu_code", _S),
         ("manu_name", _S), ("unit_price", T.DecimalType(6, 2)),
@@ -111,6 +114,13 @@ def load_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [scan_table(spark, tables_dir, name) for name in names]
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class SchemaMismatch(ValueError):
     """Raised when files do not carry the declared schema."""
 

@@ -5,7 +5,8 @@ Every job reads Parquet files landing in a folder, runs micro-batches with
 ``maxFilesPerTrigger``), and writes from ``foreachBatch`` into folders named
 by batch id. A batch that is replayed after a failure overwrites its own
 folder with the same rows, so outputs are exactly once. Jobs whose state is
-a table keep one version per batch: batch ``n`` reads version ``n - 1``.
+a table keep it in buckets of keys: batch ``n`` reads the buckets that it
+touches as earlier batches left them, and writes new versions of only those.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.sources.tables import path_exists
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -99,13 +102,6 @@ def write_new_rows(batch: DataFrame, root: str, batch_id: int, columns: list[str
     return batch.sparkSession.read.schema(batch.schema).parquet(batch_path(root, batch_id))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 class VersionedTable:
     """A table kept as one version per micro-batch under ``root/batch=<id>``.
 
@@ -146,3 +142,69 @@ class VersionedTable:
     def latest(self) -> DataFrame:
         """The newest version written, or the initial table if none was."""
         return self._read(self._versions())
+
+
+class BucketedTable:
+    """A keyed table of which each micro-batch rewrites only the buckets it touches.
+
+    Bucket ``b`` as batch ``n`` left it lies in ``root/batch=<n>/bucket=<b>``; the
+    starting table is batch -1. The newest version of every bucket makes up the
+    current table. A replayed batch reads versions older than its own, so it
+    writes the same again. Rows are added and changed, never removed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], initial: DataFrame, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.schema = initial.schema
+        self.bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+        self.written: set[str] = set()
+        if not path_exists(spark, os.path.join(batch_path(root, -1), "_SUCCESS")):
+            self._write(initial, -1)
+
+    def _versions(self) -> dict[int, list[int]]:
+        """Batches that wrote each bucket, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "batch=*", "bucket=*"))
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found: dict[int, list[int]] = {}
+        for status in fs.globStatus(pattern):
+            path = status.getPath()
+            number = lambda p: int(p.getName().split("=", 1)[1])
+            found.setdefault(number(path), []).append(number(path.getParent()))
+        return {bucket: sorted(batches) for bucket, batches in found.items()}
+
+    def _path(self, batch_id: int, bucket: int) -> str:
+        return os.path.join(batch_path(self.root, batch_id), f"bucket={bucket}")
+
+    def _read(self, chosen: dict[int, int]) -> DataFrame:
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self._path(n, b) for b, n in chosen.items()])
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows.withColumn("bucket", self.bucket).repartition("bucket"), self.root, batch_id, ["bucket"])
+
+    def before(self, batch_id: int, changes: DataFrame) -> DataFrame:
+        """The buckets with keys of ``changes``, as the batches before ``batch_id`` left them."""
+        touched = {r["bucket"] for r in changes.select(self.bucket.alias("bucket")).distinct().collect()}
+        older = {b: [n for n in batches if n < batch_id] for b, batches in self._versions().items() if b in touched}
+        return self._read({b: batches[-1] for b, batches in older.items() if batches})
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the touched buckets anew, and remove versions of them that this run wrote
+        and that no replay can need any more."""
+        self._write(rows, batch_id)
+        jvm = self.spark.sparkContext._jvm
+        for bucket, batches in self._versions().items():
+            if batch_id in batches:
+                self.written.add(self._path(batch_id, bucket))
+                for old in batches[: max(0, batches.index(batch_id) - 1)]:
+                    if (path := self._path(old, bucket)) in self.written:
+                        self.written.remove(path)
+                        place = jvm.org.apache.hadoop.fs.Path(path)
+                        place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+    def latest(self) -> DataFrame:
+        """The current table."""
+        return self._read({b: batches[-1] for b, batches in self._versions().items()})

@@ -1,11 +1,11 @@
 """Streaming table maintenance: the customer feed, soft deletes of price
 history and inserts through the catalog view, applied as they arrive.
 
-Each micro-batch reads the table version the previous batch wrote (the first
-reads the starting table), applies the batch job to its rows, and writes the
-next version under ``out/<table>/batch=<id>``. A replayed batch recomputes
-the same version from the same predecessor, so nothing is applied twice.
-Rewriting a table per batch suits few, large batches.
+Each micro-batch reads the buckets of the table that its keys fall into, as
+earlier batches left them, applies the batch job to them, and writes new
+versions of those buckets only. A replayed batch starts from the same
+versions, so nothing is applied twice. Rows that are only ever added lie in a
+folder per batch.
 """
 
 from __future__ import annotations
@@ -14,12 +14,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderflow.plans.jobs import PRODUCT_COLUMNS, apply_customer_feed, catalog_insert_rows, new_manufacturers
 from orderflow.plans.prices import soft_delete_price_history
-from orderflow.sources.tables import AUDIT_SCHEMA, CUSTOMER_COLUMNS, SCHEMAS
+from orderflow.sources.tables import AUDIT_SCHEMA, CUSTOMER_COLUMNS, SCHEMAS, path_exists
 from orderflow.streaming.runner import (
-    VersionedTable, batch_path, file_stream, path_exists, read_batches, run_available, write_batch, write_new_rows,
+    BucketedTable, VersionedTable, batch_path, file_stream, read_batches, run_available, write_batch, write_new_rows,
 )
 
 
@@ -39,7 +40,7 @@ def stream_customer_feed(
     in ``out/outdated`` instead of overwriting newer data. Audit ids continue
     from the previous batch's largest id, carried in a one-row ledger per batch.
     """
-    customers = VersionedTable(spark, os.path.join(out, "customers"), lambda: shoppers.select(*CUSTOMER_COLUMNS))
+    customers = BucketedTable(spark, os.path.join(out, "customers"), ["customer_num"], shoppers.select(*CUSTOMER_COLUMNS))
     ledger = VersionedTable(
         spark, os.path.join(out, "ledger"), lambda: spark.createDataFrame([(0,)], "max_id long")
     )
@@ -64,7 +65,7 @@ def stream_customer_feed(
             feed = placed.where(~outdated).select(*received.columns)
             write_batch(placed.where(outdated).select(*received.columns), os.path.join(out, "outdated"), batch_id)
         start = ledger.before(batch_id).first()["max_id"]
-        result = apply_customer_feed(customers.before(batch_id), feed, start)
+        result = apply_customer_feed(customers.before(batch_id, feed), feed, start)
         write_batch(result.audit, audit_root, batch_id)
         write_batch(result.rejects, rejects_root, batch_id)
         customers.write(result.customers, batch_id)
@@ -91,10 +92,10 @@ def stream_history_deletes(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply arriving delete requests as soft deletes; return the final history table."""
-    table = VersionedTable(spark, os.path.join(out, "price_history"), lambda: history)
+    table = BucketedTable(spark, os.path.join(out, "price_history"), ["stock_historia_id"], history)
 
     def handle(deletes: DataFrame, batch_id: int) -> None:
-        table.write(soft_delete_price_history(table.before(batch_id), deletes), batch_id)
+        table.write(soft_delete_price_history(table.before(batch_id, deletes), deletes), batch_id)
 
     deletes = file_stream(spark, source_dir, SCHEMAS["history_deletes"], files_per_batch)
     run_available(deletes, handle, checkpoint, "stream_history_deletes")
@@ -114,25 +115,31 @@ def stream_catalog_inserts(
 
     Each batch first creates its unknown manufacturers (against the
     manufacturers as the previous batch left them, so a code is created once,
-    by its lowest-seq row), then appends its products.
+    by its lowest-seq row), then adds its products.
     """
-    makers = VersionedTable(spark, os.path.join(out, "manufacturers"), lambda: manufacturers)
-    start_products = products.select(*PRODUCT_COLUMNS, F.lit(None).cast("long").alias("seq"))
-    catalog = VersionedTable(spark, os.path.join(out, "products"), lambda: start_products)
+    created, added = os.path.join(out, "manufacturers"), os.path.join(out, "products")
+
+    def known(before: int | None = None) -> DataFrame:
+        return manufacturers.unionByName(_added(spark, created, manufacturers.schema, before))
 
     def handle(inserts: DataFrame, batch_id: int) -> None:
-        known = makers.before(batch_id)
-        created = new_manufacturers(known, inserts)
-        makers.write(known.unionByName(created), batch_id)
-        catalog.write(catalog.before(batch_id).unionByName(catalog_insert_rows(inserts)), batch_id)
+        write_batch(new_manufacturers(known(batch_id), inserts), created, batch_id)
+        write_batch(catalog_insert_rows(inserts), added, batch_id)
 
     inserts = file_stream(spark, source_dir, SCHEMAS["catalog_inserts"], files_per_batch)
     run_available(inserts, handle, checkpoint, "stream_catalog_inserts")
-    return makers.latest()
+    return known()
+
+
+def _added(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows that batches wrote under ``root``, only those before batch ``before`` if given."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    rows = read_batches(spark, root, schema)
+    return (rows if before is None else rows.where(F.col("batch") < before)).select(*schema.fieldNames())
 
 
 def stream_products(spark: SparkSession, out: str, products: DataFrame) -> DataFrame:
-    """The products table as :func:`stream_catalog_inserts` last wrote it."""
+    """``products`` with the rows that :func:`stream_catalog_inserts` added."""
     start = products.select(*PRODUCT_COLUMNS, F.lit(None).cast("long").alias("seq"))
-    return VersionedTable(spark, os.path.join(out, "products"), lambda: start).latest()
-
+    return start.unionByName(_added(spark, os.path.join(out, "products"), start.schema))

@@ -13,7 +13,7 @@ from orderflow.session import build_session
 TABLES = [
     "manufacturers", "product_types", "products", "shoppers", "purchase_orders",
     "order_lines", "purchase_permissions", "customer_feed", "product_images",
-    "price_history", "history_deletes", "catalog_inserts",
+    "price_history", "history_deletes", "catalog_inserts", "repricing_runs",
 ]
 
 

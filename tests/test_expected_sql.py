@@ -7,10 +7,10 @@ import os
 import pytest
 
 from frames import assert_same_rows
-from orderflow.plans import approx, baskets, ingest, jobs, prices, quality, reports, sales
+from orderflow.plans import approx, baskets, ingest, jobs, nightly, pricelists, prices, quality, reports, sales
 from orderflow.plans.common import SQL_DIR, expected_sql
 
-MODULES = [approx, baskets, ingest, jobs, prices, quality, reports, sales]
+MODULES = [approx, baskets, ingest, jobs, nightly, pricelists, prices, quality, reports, sales]
 
 
 def _cases():

@@ -6,7 +6,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.operators.relational import distinct_per_key
 from orderflow.plans import jobs, quality, reports, sales
 from orderflow.sources.tables import load_tables
 
@@ -54,3 +56,23 @@ def test_global_ranks_do_not_use_an_unpartitioned_window(spark, tables_dir):
     numbering = [line for line in text.splitlines() if "Window [row_number()" in line]
     assert numbering, "scores are positions from row numbering"
     assert not any(re.search(r"AS [^\]]*\], \[\]", line) for line in numbering)
+
+
+def test_a_hot_customer_is_counted_by_many_tasks(spark):
+    """One customer holds half of all lines, in this made-up table."""
+    lines = spark.range(40_000).selectExpr("if(id % 2 = 0, 101, id) AS customer_num", "id % 5000 AS stock_num")
+    pairs = lines.repartition(8)
+    counted = distinct_per_key(pairs, "customer_num", "stock_num", "types")
+    assert counted.where("customer_num = 101").first()["types"] == 2501  # 101 itself has an odd line
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = distinct_per_key(pairs, "customer_num", "stock_num", "types")._jdf.queryExecution().executedPlan().toString()
+        spread = pairs.distinct().groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # From the top: rows meet by customer only after the distinct pairs are counted in part.
+    steps = [line for line in plan.splitlines() if "Exchange hash" in line or "partial_count" in line]
+    assert "(customer_num" in steps[0] and "stock_num" not in steps[0]
+    assert "partial_count" in steps[1] and "stock_num" in steps[2]
+    sizes = [r["count"] for r in spread]
+    assert max(sizes) < 1.3 * sum(sizes) / len(sizes)
