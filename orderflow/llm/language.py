@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm import texts
-from orderflow.llm.frames import held_out, table
+from orderflow.llm.frames import held_out, stored, table
 
-SAMPLE_DOCS = 6000
+DOCS_PER_LANGUAGE = 1500
 MIN_COUNT = 3
 MAX_GRAM = 4
 EDGE = "\x02"  # stands before and after a word in its n-grams
@@ -42,48 +42,72 @@ class LanguageModel:
     floor: np.ndarray  # of a character never seen
 
 
-def sampled(docs: DataFrame, most: int = SAMPLE_DOCS) -> DataFrame:
-    """About ``most`` of ``docs``, chosen by a hash of the id; all, if there are fewer."""
-    share = min(1.0, most / max(1, docs.count()))
-    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < round(share * (1 << 20)))
+def sampled(docs: DataFrame, most: int = DOCS_PER_LANGUAGE) -> DataFrame:
+    """About ``most`` different texts of every language, chosen by a hash of the text; all, if it has fewer."""
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("size"))  # one row for each language
+    place = F.xxhash64("text").cast("double") / F.lit(2.0**64) + 0.5
+    picked = docs.join(F.broadcast(sizes), "lang").where(place <= F.lit(float(most)) / F.col("size"))
+    return picked.withColumn("place", place).dropDuplicates(["lang", "place"]).select("lang", "text")
 
 
-def train(docs: DataFrame, most: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learn from ``text`` and non-null ``lang`` of about ``most`` rows of ``docs``."""
-    labelled = sampled(docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), most)
-    words = (
-        labelled.select("lang", F.explode(F.split("text", r"[ \t\n\x0B\f\r]+")).alias("word"))
-        .where("word != ''")
-        .groupBy("lang", "word")
-        .agg(F.count("*").alias("n"))
-    )
-    counted = words.toPandas()  # at most the words of the sample
-    languages = sorted(counted["lang"].unique().tolist())
+def count_terms(sample: DataFrame, languages: list[str]) -> DataFrame:
+    """kind, key and n0, n1, ...: how often each word (kind 0) and n-gram (kind n) occurs in each language."""
+    number = {language: i for i, language in enumerate(languages)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in texts.slices(batch, "text"):
+                lang = np.array([number[x] for x in part.column("lang").to_pylist()], np.int64)
+                words = texts.split_words(texts.text_bytes(part.column("text")))
+                hashes, where, back = np.unique(texts.word_hashes(words), return_index=True, return_inverse=True)
+                pairs, n = np.unique(back * len(number) + lang[words.doc()], return_counts=True)
+                word, lang = np.divmod(pairs, len(number))
+                yield _counts(0, hashes[word], lang, n)
+                chars, owner = _characters(words, where[word])
+                for size in range(1, MAX_GRAM + 1):
+                    ends, grams = _grams(chars, owner, size)
+                    keys, at = np.unique(grams, return_inverse=True)
+                    pairs, at = np.unique(at * len(number) + lang[owner[ends]], return_inverse=True)
+                    total = np.bincount(at, n[owner[ends]], len(pairs)).astype(np.int64)
+                    yield _counts(size, keys[pairs // len(number)], pairs % len(number), total)
+
+    counts = sample.mapInArrow(count, "kind int, key long, lang int, n long")
+    of = [F.coalesce(F.sum(F.when(F.col("lang") == i, F.col("n"))), F.lit(0)).alias(f"n{i}") for i in number.values()]
+    return counts.groupBy("kind", "key").agg(*of)
+
+
+def _counts(kind: int, keys: np.ndarray, lang: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    columns = [np.full(len(keys), kind, np.int32), keys.view(np.int64), lang.astype(np.int32), n]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "key", "lang", "n"])
+
+
+def train(docs: DataFrame, most: int = DOCS_PER_LANGUAGE) -> LanguageModel:
+    """Learn from ``text`` and non-null ``lang`` of about ``most`` texts of every language.
+
+    Only words and n-grams that occur often enough to be kept leave Spark.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    sample = stored(sampled(labelled, most), "language-sample")
+    languages = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
     if not languages:
         empty = np.zeros((0, 0), np.float32)
         return LanguageModel([], np.zeros(0, np.uint64), empty, [], [], np.zeros(0, np.float32))
-    column = counted["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy()
-    n = counted["n"].to_numpy(np.float64)
-    split = texts.split_words(texts.text_bytes(pa.array(counted["word"])))
-    keys, scores, _ = _log_shares(texts.word_hashes(split), column, n, len(languages), MIN_COUNT)
-    chars, owner = _characters(split, np.arange(len(split)))
-    grams, gram_scores, floor = [], [], np.zeros(len(languages), np.float32)
-    for size in range(1, MAX_GRAM + 1):
-        at, hashes = _grams(chars, owner, size)
-        k, s, low = _log_shares(hashes, column[owner[at]], n[owner[at]], len(languages), 1)
-        grams.append(k)
-        gram_scores.append(s)
-        floor = low if size == 1 else floor
-    return LanguageModel(languages, keys, scores, grams, gram_scores, floor)
-
-
-def _log_shares(keys, column, n, languages, least):
-    """Sorted distinct keys counted at least ``least`` times, with log shares by language."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    counts = np.bincount(at * languages + column, n, len(distinct) * languages).reshape(-1, languages)
-    kept = counts.sum(1) >= least
-    total = counts.sum(0) + 0.5 * len(distinct)
-    return distinct[kept], np.log((counts[kept] + 0.5) / total).astype(np.float32), np.log(0.5 / total).astype(np.float32)
+    counts = stored(count_terms(sample, languages), "language-counts")
+    names = [f"n{i}" for i in range(len(languages))]
+    sums = counts.groupBy("kind").agg(F.count("*").alias("distinct"), *[F.sum(c).alias(c) for c in names])
+    totals = {r["kind"]: np.array([r[c] for c in names]) + 0.5 * r["distinct"] for r in sums.collect()}
+    often = sum(F.col(c) for c in names) >= F.when(F.col("kind") == 1, 1).otherwise(MIN_COUNT)
+    kept = counts.where(often).toArrow()
+    kinds, keys = kept["kind"].to_numpy(), kept["key"].to_numpy().view(np.uint64)
+    found = np.stack([kept[c].to_numpy() for c in names], 1)
+    learned = []
+    for kind in range(MAX_GRAM + 1):
+        rows = np.flatnonzero(kinds == kind)
+        rows = rows[np.argsort(keys[rows])]
+        total = totals.get(kind, np.ones(len(languages)))
+        learned.append((keys[rows], np.log((found[rows] + 0.5) / total).astype(np.float32)))
+    floor = np.log(0.5 / totals.get(1, np.ones(len(languages)))).astype(np.float32)
+    return LanguageModel(languages, *learned[0], [k for k, _ in learned[1:]], [s for _, s in learned[1:]], floor)
 
 
 def _characters(words: texts.Words, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

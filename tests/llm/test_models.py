@@ -34,6 +34,20 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got) and got[2].score == 0
 
 
+def test_sample_has_every_language(spark):
+    docs = spark.range(20_000).selectExpr("if(id % 5000 = 7, 'rare', 'common') AS lang", "concat('text ', if(id % 3 = 0, 0, id)) AS text")
+    picked = {r.lang: r["count"] for r in language.sampled(docs, 100).groupBy("lang").count().collect()}
+    assert picked["rare"] == 4 and 40 < picked["common"] < 160  # a third of the common texts are copies
+
+
+def test_terms_are_counted_by_language(spark):
+    sample = spark.createDataFrame([("aa", "ab ab\nc"), ("bb", "ab"), ("aa", ""), ("bb", " ")], "lang string, text string")
+    counts = language.count_terms(sample.repartition(3), ["aa", "bb"]).collect()
+    tallies = collections.Counter((r.kind, r.n0, r.n1) for r in counts)
+    # Words ab and c; characters a, b, c and the edge before and after every word.
+    assert {k: v for k, v in tallies.items() if k[0] < 2} == {(0, 2, 1): 1, (0, 1, 0): 1, (1, 2, 1): 2, (1, 1, 0): 1, (1, 6, 2): 1}
+
+
 def test_language_without_labels(make_docs):
     model = language.train(make_docs([]))
     assert [r.lang_pred for r in language.identify_languages(make_docs(["some text"]), model).collect()] == ["und"]
