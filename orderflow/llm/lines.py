@@ -21,6 +21,7 @@ from orderflow.llm.frames import free_name, stored, table
 
 CHARS_PER_EDIT = 20
 MAX_EDITS = 8
+EARLIEST = 4  # lines of a group that all others are compared with first
 MAX_BROADCAST_LINES = 2_000_000  # hashes of 8 bytes
 SOLID = r"[^ \t\x0B\f\r]"
 
@@ -69,25 +70,58 @@ def _lines(docs: DataFrame) -> DataFrame:
     return each.select("doc", place.alias("place"), "number", "line", F.xxhash64("line", F.length("line")).alias("h"))
 
 
-def near_pairs(docs: DataFrame, edits: int) -> DataFrame:
-    """(a, b): hashes of different lines that are near matches, in both directions."""
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """Keys of different lines, at least one of which has the segment as its own.
+
+    Most keys belong to one line only, so each sends a single number: 31 bits that stand
+    for its line, and the same bits inverted above them. Combined by OR, some bit
+    is set in both halves as soon as the lines differ.
+    """
+    half = (1 << 31) - 1
+    bits = F.xxhash64("h", "key").bitwiseAND(F.lit(half))
+    own = F.when(F.col("own"), F.lit(1 << 62)).otherwise(F.lit(0))
+    seen = bits.bitwiseOR(F.shiftleft(bits.bitwiseXOR(F.lit(half)), 31)).bitwiseOR(own)
+    found = keys.groupBy("key").agg(F.bit_or(seen).alias("seen"))
+    differ = F.col("seen").bitwiseAND(F.lit(half)).bitwiseAND(F.shiftright("seen", 31)) != 0
+    return found.where(differ & (F.col("seen") >= 1 << 62)).select("key")
+
+
+def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
+    """h of the (h, other) that are within the edits allowed; ``other`` may be the same for very many."""
+    one, two = texts.select("h", F.col("line").alias("x")), texts.select(F.col("h").alias("other"), F.col("line").alias("y"))
+    within = F.levenshtein("x", "y", edits).between(F.lit(0), allowed_edits(F.least(F.length("x"), F.length("y")), edits))
+    return pairs.join(one, "h").join(two, "other").where(within).select("h").distinct()
+
+
+def near_earlier(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+    """h of the lines that are a near match of a different line that first stands earlier.
+
+    ``distinct`` has h and first, the place where a line first stands. Lines that share
+    a key are first compared with a few of the earliest among them. In a large group of
+    near copies that settles nearly all; only lines left over are compared with the rest.
+    """
     lines = _lines(docs).select("h", "line")
     keys = segment_keys(lines, edits)
-    # First the keys that join different lines; most belong to one line only.
-    ends = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max("own").alias("cut"))
-    shared = _small(stored(ends.where("low != high AND cut").select("key"), "line-keys"))
-    probe = stored(keys.join(shared, "key", "left_semi").distinct(), "line-probes")
-    index = probe.where("own")
+    shared = _small(stored(_shared_keys(keys), "line-keys"))
+    probes = stored(keys.join(shared, "key", "left_semi").groupBy("h", "key").agg(F.max("own").alias("own")), "line-probes")
     # Few enough hashes go to every task, which saves shuffling all lines; more are joined.
-    wanted = _small(stored(probe.select("h").distinct(), "line-hashes"))
+    wanted = _small(stored(probes.select("h").distinct(), "line-hashes"))
     texts = stored(lines.join(wanted, "h", "left_semi").dropDuplicates(["h"]), "line-texts")
-    left = index.join(texts, "h").select("key", F.col("h").alias("a"), F.col("line").alias("x"))
-    right = probe.join(texts, "h").select(F.col("key").alias("probed"), F.col("h").alias("b"), F.col("line").alias("y"))
-    # Verified within the join, so that only true links come out of it.
-    ordered = (F.col("key") == F.col("probed")) & (F.col("a") != F.col("b")) & (F.length("x") <= F.length("y"))
-    near = F.levenshtein("x", "y", edits).between(F.lit(0), allowed_edits(F.length("x"), edits))
-    verified = left.join(right, ordered & near).select("a", "b").distinct()
-    return verified.union(verified.select(F.col("b"), F.col("a")))
+    facts = texts.select("h", F.length("line").alias("length")).join(distinct.select("h", "first"), "h")
+    members = stored(probes.join(facts, "h").withColumn("part", F.pmod("h", F.lit(EARLIEST))), "line-groups")
+    earliest = members.groupBy("key", "part").agg(F.min(F.struct("first", "h", "length")).alias("e"))
+    earliest = stored(earliest.select("key", "part", F.col("e.first").alias("before"), F.col("e.h").alias("other"), F.col("e.length").alias("size")), "line-earliest")
+    earlier = (F.col("before") < F.col("first")) & (F.abs(F.col("size") - F.col("length")) <= edits)
+    pairs = stored(members.join(earliest.drop("part"), "key").where(earlier).select("h", "other").distinct(), "line-pairs")
+    settled = stored(_near(pairs, texts, edits), "line-settled")
+    left = members.join(settled, "h", "left_anti")
+    others = members.join(earliest.select("key", F.col("other").alias("h")), ["key", "h"], "left_anti").select(
+        "key", F.col("own").alias("own_too"), F.col("first").alias("before"), F.col("h").alias("other"), F.col("length").alias("size")
+    )
+    # The shorter line's own segment is what the longer one probes for.
+    probed = (F.col("own") & (F.col("length") <= F.col("size"))) | (F.col("own_too") & (F.col("size") <= F.col("length")))
+    rest = stored(left.join(others, (left["key"] == others["key"]) & earlier & probed).select("h", "other").distinct(), "line-rest")
+    return settled.union(_near(rest, texts, edits))
 
 
 def _small(hashes: DataFrame) -> DataFrame:
@@ -98,17 +132,11 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """doc (hash of id and text) and the sorted numbers of its lines that an earlier line repeats."""
     lines = _lines(docs)
     distinct = stored(lines.groupBy("h").agg(F.min("place").alias("first"), F.count("*").alias("n")), "lines")
-    near = near_pairs(docs, edits)
-    linked = (
-        near.join(distinct.select(F.col("h").alias("b"), "first"), "b").groupBy(F.col("a").alias("h")).agg(F.min("first").alias("other"))
-    )
-    earliest = (
-        distinct.select("h", "first", "n")
-        .join(linked, "h", "left")
-        .where("n > 1 OR other < first")
-        .select("h", F.least("first", "other").alias("earliest"))
-    )
-    repeated = lines.select("h", "doc", "place", "number").join(earliest, "h").where("place > earliest")
+    near = near_earlier(docs, distinct, edits).withColumn("near", F.lit(True))
+    # Of a line with an earlier near match no copy stays, of any other the first.
+    last_kept = F.when(F.col("near"), F.lit(None)).otherwise(F.col("first"))
+    known = distinct.join(near, "h", "left").where("n > 1 OR near").select("h", last_kept.alias("kept"))
+    repeated = lines.select("h", "doc", "place", "number").join(known, "h").where("kept IS NULL OR place > kept")
     # Repeated rows have the same lines at the same places, so each number counts once.
     return repeated.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
 
@@ -129,8 +157,18 @@ def marked_lines(docs: DataFrame, edits: int = MAX_EDITS) -> tuple[DataFrame, st
     found = repeated_lines(docs.select(F.col("doc_id").cast("long"), "text"), edits).toDF(doc, numbers)
     keyed = docs.withColumn(doc, F.xxhash64(F.col("doc_id").cast("long"), "text"))
     joined = keyed.join(found.hint("shuffle_hash"), doc, "left")
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(numbers, i))
-    return joined.withColumn("text", F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))), numbers
+    return joined.withColumn("text", F.when(F.col(numbers).isNull(), F.col("text")).otherwise(_without_lines("text", numbers))), numbers
+
+
+def _without_lines(text: str, numbers: str) -> Column:
+    """``text`` without the lines of these numbers, in time that grows with its length only."""
+
+    def join(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
+
+    # An array of one element, so that the text is split once.
+    return F.get(F.transform(F.array(F.split(text, "\n")), join), F.lit(0))
 
 
 def run_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,6 +123,22 @@ def test_fewer_edits_can_be_asked(make_docs, prose):
         assert [r.text for r in lines.drop_repeated_lines(docs, edits=edits).orderBy("doc_id").collect()] == [line, second]
 
 
+def test_a_text_of_very_many_lines(make_docs):
+    text = "\n".join(["short line", *[str(i % 50_000) for i in range(100_000)]])
+    got = lines.drop_repeated_lines(make_docs([text, "short line\nnew"])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["\n".join(["short line", *map(str, range(50_000))]), "new"]
+
+
+def test_large_groups_of_near_copies(make_docs, prose):
+    """Some copies match only a later one than the first, some none."""
+    rng = random.Random(2)
+    base = prose(77, 14)[:95]  # up to 4 edits
+    copies = [edited(rng, base, rng.choice((0, 1, 2, 2, 3, 4, 6))) for _ in range(250)]
+    rows = {r.doc_id: r.text for r in lines.drop_repeated_lines(make_docs(copies)).collect()}
+    for i, line in enumerate(copies):
+        assert rows[i] == ("" if any(near(line, other) for other in copies[:i]) else line)
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = WORD.findall(words)
