@@ -147,7 +147,7 @@ def manufacturer_scorecard(manufacturers: DataFrame, products: DataFrame, lines:
             F.col("revenue").isNotNull(),
             F.rank().over(Window.orderBy(F.col("revenue").desc_nulls_last())),
         ).cast("int").alias("revenue_rank"),
-        (F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(everything)).alias("share"),
+        F.try_divide(F.col("revenue").cast("double"), F.sum(F.col("revenue").cast("double")).over(everything)).alias("share"),
     )
 
 
