@@ -4,9 +4,11 @@ A document is contaminated by a benchmark item if enough of the item's words
 can be tiled with passages of the document. Tiles never overlap and may stand in
 any order, so a passage whose sentences were moved around is still caught.
 
-Seeds, the shared runs of MIN_TILE words, join documents with items. Only pairs
-whose seeds cover enough of the item are tiled: the longest shared run of
-unmarked words is found with rolling hashes and marked, again and again.
+Seeds, the runs of MIN_TILE words of an item, lead from documents to items. An
+item's commonest seeds are left out of that search as long as they cover less of it
+than a hit needs, so a phrase that thousands of items share pairs no document with
+them. Only pairs whose seeds cover enough of the item are tiled: the longest shared
+run of unmarked words is found with rolling hashes and marked, again and again.
 """
 
 from __future__ import annotations
@@ -26,9 +28,10 @@ from orderflow.llm.frames import table
 
 MIN_TILE = 5
 MIN_COVERAGE = 0.5
-MIN_ITEM_WORDS = 8
+WHOLE_BELOW = 8  # words; shorter items must be found whole
 BLOCK_BYTES = 32 << 20
 FILTER_BITS = 20
+CHUNK = 1 << 20  # numbers that one step works on at most, or those of one text
 HIT_SCHEMA = (
     "doc_id long, item_id long, coverage double, "
     "tiles array<struct<doc_word: int, item_word: int, length: int>>"
@@ -41,47 +44,104 @@ def normal_words(column: pa.Array) -> tuple[texts.Words, np.ndarray]:
     return words, texts.word_hashes(words)
 
 
+def _chunks(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive parts whose sizes add up to at most CHUNK, or single elements."""
+    ends, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        base = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, base + CHUNK, side="right")))
+        yield slice(at, stop)
+        at = stop
+
+
+def _ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """first[0], first[0] + 1, ... (sizes[0] numbers), then the same from first[1] on, and so forth."""
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
 @dataclass
 class SeedIndex:
-    """The shared runs to look for, and where in the benchmark each one stands."""
+    """The runs to look for, and which items each one leads to."""
 
     item_ids: list
     keys: np.ndarray  # word hashes of all items
     first: np.ndarray  # item i has the words first[i]:first[i + 1]
-    seeds: np.ndarray  # sorted hashes of runs of MIN_TILE words
-    at: np.ndarray  # first word of seeds[i] in ``keys``
+    needed: np.ndarray  # words of each item that a document must cover
+    seeds: np.ndarray  # distinct hashes of runs of MIN_TILE words, sorted
+    seed_at: np.ndarray  # number of the seed that starts at each word, or -1
+    items: np.ndarray  # seed s leads to items[item_of[s]:item_of[s + 1]]
+    item_of: np.ndarray
     filter: np.ndarray  # which low bits of a hash some seed has
+    short: dict[tuple[int, ...], list[int]]  # items too short for a seed, by their words
 
     @classmethod
     def build(cls, ids: list, column: pa.Array) -> SeedIndex:
         words, keys = normal_words(column)
-        long_enough = np.diff(words.first) >= MIN_ITEM_WORDS
-        at = texts.fits(words.first, MIN_TILE)
-        at = at[long_enough[words.doc()[at]]]
-        seeds = texts.window_hashes(keys, MIN_TILE)[at]
-        order = np.argsort(seeds, kind="stable")
+        first, sizes = words.first, np.diff(words.first)
+        needed = np.where(sizes < WHOLE_BELOW, sizes, np.ceil(MIN_COVERAGE * sizes)).astype(np.int64)
+        at = texts.fits(first, MIN_TILE)
+        seeds, number = np.unique(texts.window_hashes(keys, MIN_TILE)[at], return_inverse=True)
+        seed_at = np.full(len(keys), -1)
+        seed_at[at] = number
         present = np.zeros(1 << FILTER_BITS, bool)
         present[seeds & np.uint64((1 << FILTER_BITS) - 1)] = True
-        return cls(ids, keys, words.first, seeds[order], at[order], present)
-
-    def candidates(self, words: texts.Words, keys: np.ndarray) -> list[tuple[int, int]]:
+        item = words.doc()[at]
+        links = np.unique(number * len(ids) + item)
+        kept = cls._leading(first, needed, at, item, np.bincount(links // max(1, len(ids)), minlength=len(seeds))[number])
+        links = np.unique(number[kept] * len(ids) + item[kept])
+        item_of = np.searchsorted(links, np.arange(len(seeds) + 1) * len(ids))
+        short: dict[tuple[int, ...], list[int]] = {}
+        for i in np.flatnonzero((sizes > 0) & (sizes < MIN_TILE)).tolist():
+            short.setdefault(tuple(keys[first[i] : first[i + 1]].tolist()), []).append(i)
+        return cls(ids, keys, first, needed, seeds, seed_at, links % max(1, len(ids)), item_of, present, short)
+
+    @staticmethod
+    def _leading(first: np.ndarray, needed: np.ndarray, at: np.ndarray, item: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """Which runs to search by: all but the commonest of each item that together cover fewer words than needed."""
+        order = np.lexsort((at, -spread, item))
+        rank = np.empty(len(at), np.int64)
+        begins = np.searchsorted(item[order], np.arange(len(needed)))
+        rank[order] = np.arange(len(at)) - begins[item[order]]
+        # The commonest run over each word; the needed-th smallest of an item says where to stop.
+        over = np.full(first[-1] + MIN_TILE, first[-1] + 1)
+        for k in range(MIN_TILE):
+            over[at + k] = np.minimum(over[at + k], rank)
+        over = over[: first[-1]]
+        words_of = np.repeat(np.arange(len(needed)), np.diff(first))
+        sorted_over = over[np.lexsort((over, words_of))]
+        return rank >= sorted_over[first[item] + needed[item] - 1]
+
+    def candidates(self, words: texts.Words, keys: np.ndarray) -> Iterator[tuple[int, int]]:
         """(text, item) pairs whose shared seeds cover enough of the item."""
+        if not len(self.seeds):
+            return
         runs = texts.window_hashes(keys, MIN_TILE)
         at = texts.fits(words.first, MIN_TILE)
         at = at[self.filter[runs[at] & np.uint64((1 << FILTER_BITS) - 1)]]
-        low = np.searchsorted(self.seeds, runs[at])
-        n = np.searchsorted(self.seeds, runs[at], side="right") - low
-        ends = np.cumsum(n)
-        place = self.at[np.repeat(low - (ends - n), n) + np.arange(ends[-1] if len(ends) else 0)]
-        # One number for a text and a word of the benchmark; each pair counts once.
-        width = len(self.keys) + 1
-        text = np.searchsorted(words.first, np.repeat(at, n), side="right") - 1
-        starts = np.unique(text * width + place)
-        reached = np.unique((starts[:, None] + np.arange(MIN_TILE)).ravel())
-        item = np.searchsorted(self.first, reached % width, side="right") - 1
-        pair, count = np.unique(reached // width * len(self.item_ids) + item, return_counts=True)
-        sizes = np.diff(self.first)[pair % len(self.item_ids)] if len(pair) else pair
-        return [divmod(int(p), len(self.item_ids)) for p in pair[count >= MIN_COVERAGE * sizes]]
+        seed = np.minimum(np.searchsorted(self.seeds, runs[at]), len(self.seeds) - 1)
+        known = self.seeds[seed] == runs[at]
+        text = np.searchsorted(words.first, at[known], side="right") - 1
+        held = np.unique(text * len(self.seeds) + seed[known])  # each text with each of its seeds
+        text, seed = np.divmod(held, len(self.seeds))
+        leads = self.item_of[seed + 1] - self.item_of[seed]
+        for some in _chunks(np.bincount(text, leads).astype(np.int64)):
+            part = slice(*np.searchsorted(text, [some.start, some.stop]))
+            found = self.items[_ranges(self.item_of[seed[part]], leads[part])]
+            pairs = np.unique(np.repeat(text[part], leads[part]) * len(self.item_ids) + found)
+            yield from self._covered(held, pairs)
+
+    def _covered(self, held: np.ndarray, pairs: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Those of the pairs in which the seeds of the text cover enough words of the item."""
+        texts_of, items = np.divmod(pairs, len(self.item_ids))
+        sizes = np.diff(self.first)[items]
+        for part in _chunks(sizes):
+            seed = self.seed_at[_ranges(self.first[items[part]], sizes[part])]
+            wanted = np.repeat(texts_of[part], sizes[part]) * len(self.seeds) + seed
+            shared = (seed >= 0) & (held[np.minimum(np.searchsorted(held, wanted), len(held) - 1)] == wanted)
+            marked = texts.covered(np.flatnonzero(shared), MIN_TILE, len(seed)).astype(np.int64)
+            count = np.add.reduceat(marked, np.cumsum(sizes[part]) - sizes[part])
+            enough = count >= self.needed[items[part]]
+            yield from zip(texts_of[part][enough].tolist(), items[part][enough].tolist(), strict=True)
 
 
 def tile(doc: np.ndarray, item: np.ndarray, least: int = MIN_TILE) -> list[tuple[int, int, int]]:
@@ -117,15 +177,24 @@ def tile(doc: np.ndarray, item: np.ndarray, least: int = MIN_TILE) -> list[tuple
     return tiles
 
 
-def find_in_batch(index: SeedIndex, column: pa.Array) -> Iterator[tuple[int, int, float, list]]:
-    """(text, item, coverage, tiles) of every contaminated text."""
+def find_in_batch(index: SeedIndex, column: pa.Array, once: bool = False) -> Iterator[tuple[int, int, float, list]]:
+    """(text, item, coverage, tiles) of every contaminated text, or only its first item with ``once``."""
     words, keys = normal_words(column)
+    last = -1  # the pairs come in order of texts
     for text, item in index.candidates(words, keys):
+        if once and text == last:
+            continue
         a, b = index.first[item], index.first[item + 1]
         tiles = tile(keys[words.first[text] : words.first[text + 1]], index.keys[a:b])
-        coverage = sum(t[2] for t in tiles) / float(b - a)
-        if coverage >= MIN_COVERAGE:
-            yield text, item, coverage, tiles
+        covered = sum(t[2] for t in tiles)
+        if covered >= index.needed[item]:
+            last = text
+            yield text, item, covered / float(b - a), tiles
+    sizes = np.diff(words.first)
+    for text in np.flatnonzero((sizes > 0) & (sizes < MIN_TILE)).tolist() if index.short else ():
+        same = index.short.get(tuple(keys[words.first[text] : words.first[text + 1]].tolist()), [])
+        for item in same[:1] if once else same:
+            yield text, item, 1.0, [(0, 0, int(sizes[text]))]
 
 
 def seed_indexes(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[SeedIndex]:
@@ -145,8 +214,9 @@ def seed_indexes(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterat
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains, with the tiles.
 
-    Items of under MIN_ITEM_WORDS words prove nothing and are never found; null
-    texts on either side match nothing. Repeated rows are reported each.
+    An item of under WHOLE_BELOW words must stand in the document in one piece, and
+    one of under MIN_TILE words must be all that the document says. Null texts and
+    those without words match nothing. Repeated rows are reported each.
     """
     found = docs.sparkSession.createDataFrame([], HIT_SCHEMA)
     for index in seed_indexes(benchmark):
@@ -182,7 +252,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for part in texts.slices(batch, "text"):
                     clean = np.ones(part.num_rows, bool)
-                    clean[[h[0] for h in find_in_batch(shared.value, part.column("text"))]] = False
+                    clean[[h[0] for h in find_in_batch(shared.value, part.column("text"), once=True)]] = False
                     yield part.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)
