@@ -74,6 +74,21 @@ def parse_record(data: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return warc, fields(http), payload
 
 
+def linked_pages(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
+    """page_id, url, html, its digest, and the page that it repeats, if any.
+
+    Only payloads that several rows share are looked up. They are stored first, so
+    that Spark knows their size: few go to every task and no page is shuffled; many
+    are joined by digest, with the copies of a very common page split over tasks.
+    """
+    page = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    page = page.withColumn("digest", F.unhex(F.sha1("html")))
+    groups = page.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
+    shared = groups.agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 AND first IS NOT NULL")
+    again = F.when(F.col("first") != F.coalesce("page_id", F.col("first") + 1), F.col("first"))
+    return page.join(stored(shared.drop("n"), "shared-payloads"), "digest", "left").withColumn("first", again)
+
+
 def write_archives(
     pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, date: str | None = None
 ) -> DataFrame:
@@ -88,13 +103,7 @@ def write_archives(
     date = date or dt.datetime.now(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     place, root = fs.FileSystem.from_uri(folder)
     place.create_dir(root, recursive=True)
-    page = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    page = page.withColumn("digest", F.unhex(F.sha1("html")))
-    firsts = page.groupBy("digest").agg(F.min("page_id").alias("first"))
-    linked = page.join(firsts.hint("shuffle_hash"), "digest").withColumn(
-        "first",
-        F.when((F.col("first") != F.coalesce("page_id", F.col("first") + 1)) & (F.octet_length("html") >= min_revisit_bytes), F.col("first")),
-    )
+    linked = linked_pages(pages, min_revisit_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, root = fs.FileSystem.from_uri(folder)

@@ -7,11 +7,13 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderflow.llm import contamination, language, packing, toxicity, warc
@@ -136,9 +138,44 @@ def test_reordered_benchmark_passages_are_found(spark, make_docs, prose):
     items = spark.createDataFrame([(1, " ".join(item)), (2, "too short"), (None, None)], "item_id long, text string")
     texts = [f"{prose(1, 90)} {moved}, {prose(2, 90)}", prose(3, 200), None, "", " ".join(item[:12]), "too short"]
     hits = contamination.contaminated_documents(make_docs(texts), items).collect()
-    assert [(r.doc_id, r.item_id, r.coverage) for r in hits] == [(0, 1, 1.0)]
+    assert [(r.doc_id, r.item_id, r.coverage) for r in hits] == [(0, 1, 1.0), (5, 2, 1.0)]
     assert sorted(t.length for t in hits[0].tiles) == [20, 20]
-    assert {r.doc_id for r in contamination.drop_contaminated(make_docs(texts), items).collect()} == {1, 2, 3, 4, 5}
+    assert {r.doc_id for r in contamination.drop_contaminated(make_docs(texts), items).collect()} == {1, 2, 3, 4}
+
+
+def test_contamination_equals_tiling_every_pair(prose):
+    """Texts and items put together from the same few phrases, so that most share some."""
+    rng = random.Random(6)
+    phrases = [prose(500 + i, rng.randint(2, 12)) for i in range(14)]
+    made = lambda most: " ".join(rng.choices(phrases, k=rng.randint(0, most)))
+    items, docs = pa.array([made(5) for _ in range(120)] + [None]), pa.array([made(9) for _ in range(150)] + [None])
+    index = contamination.SeedIndex.build(list(range(len(items))), items)
+    expected = {}
+    words, keys = contamination.normal_words(docs)
+    for i in range(len(items)):
+        item = index.keys[index.first[i] : index.first[i + 1]]
+        for d in range(len(docs)):
+            doc = keys[words.first[d] : words.first[d + 1]]
+            covered = sum(t[2] for t in contamination.tile(doc, item)) if min(len(doc), len(item)) >= 5 else 0
+            if len(item) < 5:
+                covered = len(item) if len(item) and doc.tolist() == item.tolist() else 0
+            if covered and covered >= (len(item) if len(item) < 8 else len(item) / 2):
+                expected[d, i] = covered / len(item)
+    found = {(h[0], h[1]): h[2] for h in contamination.find_in_batch(index, docs)}
+    assert found == expected and len(found) > 300
+    assert {h[0] for h in contamination.find_in_batch(index, docs, once=True)} == {d for d, _ in found}
+
+
+def test_common_phrases_pair_no_documents(prose):
+    asked = "Which of the following statements is true"
+    items = pa.array([f"{asked}: {prose(9000 + i, 25)}" for i in range(3000)])
+    docs = pa.array([f"{prose(i, 60)} {asked} {prose(4000 + i, 60)}" for i in range(1000)] + [items[7].as_py()])
+    index = contamination.SeedIndex.build(list(range(3000)), items)
+    tracemalloc.start()
+    found = [h[:2] for h in contamination.find_in_batch(index, docs)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(1000, 7)] and peak < 200 << 20
 
 
 def test_tiles_never_overlap():
@@ -172,3 +209,28 @@ def test_archives_round_trip(spark):
         fh.seek(row.offset)
         record = zlib.decompress(fh.read(row.length), wbits=31)
     assert warc.parse_record(record)[2].decode() == pages[4][2]
+
+
+def test_copies_of_one_page_are_spread(spark):
+    """Half of all pages are equal; their join must be split, since it can't be broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    html = F.when(F.col("id") % 2 == 0, F.repeat(F.lit("same "), 300)).otherwise(F.repeat(F.sha2(F.col("id").cast("string"), 256), F.lit(20)))
+    pages = spark.range(0, 8000, 1, 8).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), html.alias("html"))
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        linked = warc.linked_pages(pages)
+        assert sum(r.first == 0 for r in linked.select("first", "html").collect()) == 3999
+        linked.collect()
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
