@@ -3,12 +3,13 @@
 Simple rules each vote that a text is prose, vote that it is junk, or abstain.
 Expectation-maximisation over the counts of vote patterns estimates how far
 each rule can be trusted, and a document is kept if the posterior probability
-of prose is at least one half. No rule can reject a document alone, apart from
-the two hard limits on length and repetition.
+of prose is at least one half. No vote weighs more than the share of prose, so no
+rule can reject a document alone, apart from the two hard limits on length and
+repetition. A trait that is far out of the ordinary breaks a second, stricter rule.
 
 Everything is computed with DataFrame functions. The estimation sees one row
-per vote pattern, at most 3 to the power of the number of rules, whatever the
-size of the corpus.
+per vote pattern, whose number depends on the rules alone, whatever the size
+of the corpus.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 KEEP_FROM = 0.5
 PROSE_SHARE = 0.8
+MAX_ODDS = 1.3  # of one vote, in logarithms; under log(0.8 / 0.2)
 # Starting chances that a rule votes junk, abstains or votes prose, on prose and on junk.
 START_PROSE = [0.01, 0.54, 0.45]
 START_JUNK = [0.30, 0.50, 0.20]
@@ -114,16 +116,21 @@ def votes(m: Column) -> list[Column]:
     chars = F.nullif(m["word_chars"], F.lit(0)).cast("double")
     lines = F.nullif(m["n_lines"], F.lit(0)).cast("double")
     word_length, stops = m["word_chars"] / words, m["n_marks"] / words
-    signs = [
+    odd = [
         (word_length < 2.5) | (word_length > 14),
-        m["n_symbols"] / words > 0.2,
-        m["n_dup_lines"] / lines > 0.5,
-        m["n_repeat_words"] / words > 0.5,
-        m["n_capitals"] / chars > 0.4,
-        m["n_cries"] / words > 0.4,
+        (word_length < 1.5) | (word_length > 25),
     ]
+    # What is odd, and what is far out of the ordinary.
+    for share, much, very_much in (
+        (m["n_symbols"] / words, 0.2, 0.35),
+        (m["n_dup_lines"] / lines, 0.5, 0.8),
+        (m["n_repeat_words"] / words, 0.5, 0.8),
+        (m["n_capitals"] / chars, 0.4, 0.8),
+        (m["n_cries"] / words, 0.4, 0.8),
+    ):
+        odd += [share > much, share > very_much]
     rhythm = F.when(stops.between(0.03, 0.4), 1).when((stops < 0.01) | (stops > 0.8), -1).otherwise(0)
-    return [*(F.when(sign, -1).otherwise(0) for sign in signs), rhythm]
+    return [*(F.when(sign, -1).otherwise(0) for sign in odd), rhythm]
 
 
 @dataclass
@@ -147,8 +154,8 @@ def fit_rules(patterns: list[tuple[tuple[int, ...], int]], n_rules: int, rounds:
     weigh as much as the documents do: junk comes in unrelated kinds, and without
     that weight the two classes would settle on two kinds of junk. A rule that
     fires on much of everything still loses its say. An abstention counts for
-    nothing, so a document that one rule accuses isn't cleared by rules that look
-    for other kinds of junk.
+    nothing, so a document that two rules accuse isn't cleared by rules that look
+    for other kinds of junk. A single accusation never outweighs the share of prose.
     """
     start = {True: START_PROSE, False: START_JUNK}
     given = {side: [start[side]] * n_rules for side in start}
@@ -157,7 +164,7 @@ def fit_rules(patterns: list[tuple[tuple[int, ...], int]], n_rules: int, rounds:
     for _ in range(rounds):
         before = odds
         odds = [
-            [math.log(g / b) if v else 0.0 for v, g, b in zip((-1, 0, 1), given[True][r], given[False][r], strict=True)]
+            [max(-MAX_ODDS, min(MAX_ODDS, math.log(g / b))) if v else 0.0 for v, g, b in zip((-1, 0, 1), given[True][r], given[False][r], strict=True)]
             for r in range(n_rules)
         ]
         if odds == before:

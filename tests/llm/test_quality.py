@@ -44,12 +44,23 @@ def test_prose_is_kept_and_symbol_junk_is_not(make_docs, prose):
     assert {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+def test_one_odd_trait_rejects_no_prose(make_docs, prose):
+    bars = " ".join(w + " |" * (i % 3 == 0) for i, w in enumerate(prose(900, 120).split()))
+    capitals = " ".join(w.upper() if i % 2 else w for i, w in enumerate(prose(901, 120).split()))
+    odd = [prose(902, 120).replace(".", ""), capitals, bars]
+    worse = [x.upper() for x in odd[:1]] + [" ".join(f"{w}$$$" for w in prose(903, 90).split())]
+    docs = make_docs([prose(i, 90) for i in range(60)] + odd + worse)
+    assert {r.doc_id for r in quality.keep_prose(docs).collect()} == set(range(63))
+
+
 def test_rules_that_fire_at_random_are_ignored():
-    # Made-up votes: rule 0 fires on junk only, rule 1 on a third of everything.
-    counts = [((0, 0), 600), ((0, -1), 300), ((-1, 0), 66), ((-1, -1), 34)]
-    model = quality.fit_rules(counts, 2)
-    # A document that only rule 1 accuses stays, one that rule 0 accuses goes.
-    assert model.prior + model.log_odds[0][0] < 0 < model.prior + model.log_odds[1][0]
+    # Made-up votes: rules 0 and 2 fire on junk only, rule 1 on a third of everything.
+    counts = [((0, 0, 0), 600), ((0, -1, 0), 300), ((-1, 0, -1), 66), ((-1, -1, -1), 34)]
+    model = quality.fit_rules(counts, 3)
+    accused = [odds[0] for odds in model.log_odds]
+    # Two rules that know junk reject a document; one of them can't, nor with the random one.
+    assert model.prior + accused[0] + accused[2] < 0 < model.prior + accused[0]
+    assert model.prior + accused[1] > 0 and accused[1] > accused[0]
 
 
 def test_empty_table(make_docs):
