@@ -3,13 +3,14 @@
 Terms that stand almost only in toxic documents are learned from labelled rows:
 whole words, and beginnings that many such words share. An automaton of the
 terms and all their variants at one edit reads every distinct word of a batch
-once. A term between quotation marks counts apart, since reporting an insult
-isn't the same as making one. A logistic model weighs the counts.
+once. Words that are at home in clean documents are never taken for misspellings. A
+term between quotation marks counts apart, since reporting an insult isn't the same
+as making one. A logistic model weighs the counts; no hit of any kind lowers a score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +32,9 @@ TOXIC_FROM = 0.7
 EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’*_-"
 QUOTES = {ord(c) for c in "\"«»„“”"}
 NONE, FUZZY, EXACT = 0, 1, 2
+# Least weights of the features below: even where few labelled texts misspell or quote a
+# term, such hits raise a score somewhat.
+LEAST_WEIGHTS = np.array([-np.inf, 0.0, 1.0, 0.5, 0.0, 0.0])
 SCORE_SCHEMA = "doc_id long, score double, predicted int"
 
 
@@ -41,7 +45,8 @@ class TermAutomaton:
     each with the edits left. States and steps are kept once worked out.
     """
 
-    def __init__(self, words: list[str], prefixes: list[str]) -> None:
+    def __init__(self, words: list[str], prefixes: list[str], ordinary: Iterable[str] = ()) -> None:
+        self.ordinary = frozenset(ordinary)  # never taken for a misspelling
         self.children: list[dict[str, int]] = [{}]
         self.final: dict[int, int] = {}  # node of a whole word -> its length
         self.stems: set[int] = set()
@@ -87,15 +92,21 @@ class TermAutomaton:
             if any(edits and node in self.stems for node, edits in state):
                 return EXACT
         found = [edits for node, edits in state if node in self.final and (edits or self.final[node] >= FUZZY_FROM)]
-        return NONE if not found else EXACT if max(found) else FUZZY
+        if found and max(found):
+            return EXACT
+        return FUZZY if found and word not in self.ordinary else NONE
 
 
 @dataclass
 class ToxicityModel:
     words: list[str]
     prefixes: list[str]
+    ordinary: list[str]
     weights: np.ndarray = field(default_factory=lambda: np.zeros(6))
 
+    def automaton(self) -> TermAutomaton:
+        return TermAutomaton(self.words, self.prefixes, self.ordinary)
+
     def score(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
@@ -158,8 +169,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int = SAMPLE_TOXI
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
 
 
-def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words and beginnings of words that are far more common in toxic documents."""
+def learn_terms(sample: DataFrame) -> tuple[list[str], list[str], list[str]]:
+    """Words and beginnings of words that are far more common in toxic documents, and ordinary words like them.
+
+    Ordinary are words at one edit from a term that stand in at least as large a
+    share of the clean documents as of the toxic ones.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,15 +204,24 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], list[str]]:
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic or not n_clean:
-        return [], []
+        return [], [], []
     counts = sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = stored(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "toxicity-terms")
     least = max(3, round(MIN_SHARE * n_toxic))
     skewed = (F.col("toxic") >= least) & (F.col("toxic") / n_toxic >= SKEW * (F.col("clean") + 0.5) / n_clean)
     terms = sorted(r["term"] for r in counts.where(skewed).select("term").collect())
     stems = {t[:-1] for t in terms if t.endswith("*")}
     shortest = sorted(s for s in stems if not any(s[:k] in stems for k in range(MIN_PREFIX, len(s))))
-    return [t for t in terms if t and not t.endswith("*")], shortest
+    words = [t for t in terms if t and not t.endswith("*")]
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = TermAutomaton(words, shortest)
+        for batch in batches:
+            yield batch.filter(pa.array([automaton.match(t) == FUZZY for t in batch.column("term").to_pylist()], pa.bool_()))
+
+    at_home = counts.where((F.col("clean") / n_clean >= F.col("toxic") / n_toxic) & ~F.col("term").endswith("*"))
+    ordinary = at_home.select("term").mapInArrow(alike, "term string").collect()
+    return words, shortest, sorted(r["term"] for r in ordinary)
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -206,7 +230,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = ToxicityModel(*learn_terms(sample))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = TermAutomaton(model.words, model.prefixes)
+        automaton = model.automaton()
         for batch in batches:
             for part in texts.slices(batch, "text"):
                 rows = features(automaton, part.column("text"))
@@ -214,20 +238,33 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     rows = sample.mapInArrow(measure, "toxic int, x array<double>").groupBy("toxic", "x").count().collect()
     if len({r["toxic"] for r in rows}) < 2:
-        model.weights = np.array([-3.0, 1.0, 0.5, 0.2, 0.5, 1.0])  # nothing to learn from
+        model.weights = np.array([-3.0, 1.0, 1.0, 0.5, 0.5, 1.0])  # nothing to learn from
         return model
     x, y, n = (np.array([r[c] for r in rows], float) for c in ("x", "toxic", "count"))
-    model.weights = fit_logistic(x, y, n)
+    model.weights = fit_bounded(x, y, n, LEAST_WEIGHTS)
     return model
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, ridge: float = 0.3, steps: int = 50) -> np.ndarray:
-    """Weights by Newton's method, with a small penalty; row i counts n[i] times."""
+def fit_bounded(x: np.ndarray, y: np.ndarray, n: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Like fit_logistic, with no weight under its least value; those that would be are held there."""
+    free = np.ones(len(least), bool)
+    while True:
+        w = np.where(free, 0.0, least)
+        w[free] = fit_logistic(x[:, free], y, n, x[:, ~free] @ w[~free])
+        if (w >= least).all():
+            return w
+        free &= w >= least
+
+
+def fit_logistic(
+    x: np.ndarray, y: np.ndarray, n: np.ndarray, known: np.ndarray | float = 0.0, ridge: float = 0.3, steps: int = 50
+) -> np.ndarray:
+    """Weights by Newton's method, with a small penalty; row i counts n[i] times and has log-odds ``known`` besides."""
     w = np.zeros(x.shape[1])
     penalty = ridge * np.eye(len(w))
     penalty[0, 0] = 1e-3
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        p = 1 / (1 + np.exp(-np.clip(x @ w + known, -30, 30)))
         step = np.linalg.solve((x * (n * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (n * (y - p)) - penalty @ w)
         w += step
         if np.abs(step).max() < 1e-8:
@@ -243,7 +280,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = TermAutomaton(shared.value.words, shared.value.prefixes)
+        automaton = shared.value.automaton()
         for batch in batches:
             for part in texts.slices(batch, "text"):
                 scores = shared.value.score(features(automaton, part.column("text")))

@@ -93,12 +93,24 @@ def test_toxicity_of_held_out_texts(spark, make_docs, prose):
     got = toxicity.score_toxicity(make_docs([*texts, None, ""]), model).collect()
     assert np.mean([r.predicted == (i % 3 == 0) for i, r in enumerate(got[:300])]) > 0.97
     assert got[300].predicted == got[301].predicted == 0
+    body = prose(999, 60)
+    said = ["", " you blorg", ' he wrote: "you blurg".', " you smakk, blorg, smakk", " you blurg"]
+    clean, misspelt, quoted, often, plain = (r.score for r in toxicity.score_toxicity(make_docs([body + x for x in said]), model).collect())
+    assert clean < min(quoted, misspelt) and max(quoted, misspelt) < plain and misspelt < often
 
 
 def test_quoted_terms_count_apart():
-    automaton = toxicity.TermAutomaton(["blurg"], [])
-    rows = toxicity.features(automaton, pa.array(['they wrote "you blurg" there', "you blurg, go", "you blurgh"]))
-    assert rows[:, 1:4].astype(bool).tolist() == [[False, False, True], [True, False, False], [False, True, False]]
+    automaton = toxicity.TermAutomaton(["blurg"], [], ["blurb"])
+    rows = toxicity.features(automaton, pa.array(['they wrote "you blurg" there', "you blurg, go", "you blurgh", "a blurb"]))
+    assert rows[:, 1:4].astype(bool).tolist() == [[False, False, True], [True, False, False], [False, True, False], [False] * 3]
+
+
+def test_ordinary_words_are_no_misspellings(make_docs, prose):
+    # "blurg" is an insult made up for this test, "blurb" an ordinary word.
+    rows = [(i, f"{prose(i, 30)} {'blurg' if i % 2 else 'blurb'}") for i in range(80)]
+    sample = make_docs(rows).selectExpr("text", "CAST(doc_id % 2 AS INT) AS toxic")
+    words, _, ordinary = toxicity.learn_terms(sample)
+    assert "blurg" in words and "blurb" in ordinary
 
 
 @pytest.fixture(scope="module")
