@@ -229,15 +229,14 @@ class MigrationResult:
     written: bool
 
 
-def migrate_customers_job(
-    spark: SparkSession,
-    tables_dir: str,
+def migrate(
+    shoppers: DataFrame,
+    orders: DataFrame,
+    lines: DataFrame,
     targets: Mapping[str, DataFrame],
     out: str,
-    lo=None,
-    hi=None,
-    home_state: str = "CA",
-    threshold: int | Decimal = 999,
+    only_new: bool = False,
+    **params,
 ) -> MigrationResult:
     """All-or-nothing migration.
 
@@ -246,10 +245,12 @@ def migrate_customers_job(
     customer conflicts with its target, nothing is written and the conflicts
     are returned. Otherwise the rows are appended to ``out/targets``
     (partitioned by route) and the next customer table, ``out/shoppers``,
-    marks exactly the migrated shoppers with status P.
+    marks exactly the migrated shoppers with status P. With ``only_new``,
+    customers that have this status already are left where they are.
     """
-    shoppers, orders, lines = load_tables(spark, tables_dir, "shoppers", "purchase_orders", "order_lines")
-    routed = route_customers(shoppers, orders, lines, lo, hi, home_state, threshold)
+    spark = shoppers.sparkSession
+    moving = shoppers.filter(~F.col("status").eqNullSafe("P")) if only_new else shoppers
+    routed = route_customers(moving, orders, lines, **params)
     staged = os.path.join(out, "staged")
     write_table(routed, staged)
     routed = spark.read.parquet(staged)
@@ -262,6 +263,13 @@ def migrate_customers_job(
     return MigrationResult(routed, conflicts, written=True)
 
 
+def migrate_customers_job(
+    spark: SparkSession, tables_dir: str, targets: Mapping[str, DataFrame], out: str, **params
+) -> MigrationResult:
+    """Migrate the customers of the tables in ``tables_dir``; see :func:`migrate`."""
+    return migrate(*load_tables(spark, tables_dir, "shoppers", "purchase_orders", "order_lines"), targets, out, **params)
+
+
 def run_migrate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate the whole key range into empty targets; returns the routed rows."""
     empty = spark.createDataFrame([], SCHEMAS["shoppers"])
@@ -270,6 +278,53 @@ def run_migrate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.routed
 
 
+def run_incremental_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate the customers without status P into empty targets; returns the routed rows."""
+    empty = spark.createDataFrame([], SCHEMAS["shoppers"])
+    targets = {route: empty for route in ("home", "high", "low")}
+    out = work_dir(spark, "incremental_migration")
+    return migrate_customers_job(spark, tables_dir, targets, out, only_new=True).routed
+
+
+# --- erasing personal data --------------------------------------------------------------
+
+PERSONAL_COLUMNS = ["fname", "lname", "company", "address1", "address2", "city", "zipcode", "phone"]
+
+
+def erase_inactive(
+    shoppers: DataFrame, orders: DataFrame, feed: DataFrame, cutoff: dt.date = dt.date(2022, 1, 1)
+) -> tuple[DataFrame, DataFrame]:
+    """(customers, customer feed) without the personal data of customers inactive since ``cutoff``.
+
+    An order on or after the cutoff keeps a customer active, and so does one
+    without a date, whose age is unknown, or a feed row received since then.
+    Keys, state and status stay, so that orders and statistics still add up.
+    """
+    recent = orders.filter(F.col("order_date").isNull() | (F.col("order_date") >= F.lit(cutoff))).select("customer_num")
+    heard = feed.filter(F.col("received_at") >= F.lit(cutoff)).select("customer_num")
+    active = recent.union(heard).distinct().withColumn("_active", F.lit(True))
+    customers = shoppers.join(active, "customer_num", "left").withColumn("erased", F.col("_active").isNull())
+
+    def blank(df: DataFrame, columns: list[str]) -> DataFrame:
+        return df.withColumns({c: F.when(~F.coalesce("erased", F.lit(False)), F.col(c)) for c in columns})
+
+    customers = blank(customers, PERSONAL_COLUMNS).select(*shoppers.columns, "erased")
+    gone = customers.filter("erased").select("customer_num", "erased").distinct()
+    names = [c for c in PERSONAL_COLUMNS if c in feed.columns]
+    return customers, blank(feed.join(gone, "customer_num", "left"), names).select(*feed.columns)
+
+
+def run_erase_inactive_customers(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the next customer table and feed to ``out``; returns the customers and whether each was erased."""
+    out = out or work_dir(spark, "erase_inactive_customers")
+    customers, feed = erase_inactive(*load_tables(spark, tables_dir, "shoppers", "purchase_orders", "customer_feed"))
+    write_table(customers, f"{out}/erased")
+    customers = spark.read.parquet(f"{out}/erased")
+    write_table(customers.drop("erased"), f"{out}/shoppers")
+    write_table(feed, f"{out}/customer_feed")
+    return customers
+
+
 # --- volume repricing -------------------------------------------------------------------
 
 PRICE_CEILING = Decimal("9999.99")

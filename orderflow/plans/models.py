@@ -3,7 +3,8 @@
 Segments come from Spark ML k-means over standardised spend, frequency and
 recency. The forecast fits a least-squares trend per manufacturer from
 aggregated sums (count, sum t, sum y, sum ty, sum t^2), so it is one grouped
-aggregate however long the history is.
+aggregate however long the history is. The chance that a customer orders again is
+a logistic regression on order dates, learned from the half year before.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,3 +120,49 @@ def product_demand_forecast(lines: DataFrame, orders: DataFrame, horizon: int =
 def run_product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, orders = load_tables(spark, tables_dir, "order_lines", "purchase_orders")
     return product_demand_forecast(lines, orders)
+
+
+HABITS = ["log_orders", "log_last_year", "log_recency", "log_tenure"]
+
+
+def order_habits(orders: DataFrame, cutoff: dt.date, end: dt.date) -> DataFrame:
+    """Per customer who ordered before ``cutoff``: habits up to then, and whether it ordered until ``end``."""
+    before = F.col("order_date") < F.lit(cutoff)
+    age = F.datediff(F.lit(cutoff), "order_date")
+    return (
+        orders.filter(F.col("order_date") < F.lit(end))
+        .groupBy("customer_num")
+        .agg(
+            F.log1p(F.count_if(before)).alias("log_orders"),
+            F.log1p(F.count_if(before & (age <= 365))).alias("log_last_year"),
+            F.log1p(F.min(F.when(before, age))).alias("log_recency"),
+            F.log1p(F.max(F.when(before, age))).alias("log_tenure"),
+            F.max(~before).alias("ordered"),
+        )
+        .filter(F.col("log_recency").isNotNull() & F.col("customer_num").isNotNull())
+    )
+
+
+def reorder_propensity(
+    shoppers: DataFrame, orders: DataFrame, cutoff: dt.date = dt.date(2026, 7, 1), end: dt.date = dt.date(2027, 1, 1)
+) -> DataFrame:
+    """Probability that a customer orders from ``cutoff`` until ``end``, and whether it did.
+
+    The model learns from the equally long time before the cutoff what habits led
+    to an order, so no later order plays a part. Without customers to learn from,
+    every probability is one half.
+    """
+    known = shoppers.select("customer_num").distinct()
+    assembler = VectorAssembler(inputCols=HABITS, outputCol="_habits")
+    earlier = order_habits(orders, cutoff - (end - cutoff), cutoff).join(known, "customer_num", "left_semi")
+    learned = assembler.transform(earlier.withColumn("label", F.col("ordered").cast("double")))
+    customers = order_habits(orders, cutoff, end).join(known, "customer_num", "left_semi")
+    if learned.isEmpty():
+        return customers.select("customer_num", F.lit(0.5).alias("probability"), "ordered")
+    model = LogisticRegression(featuresCol="_habits", regParam=0.01).fit(learned)
+    scored = model.transform(assembler.transform(customers))
+    return scored.select("customer_num", vector_to_array("probability")[1].alias("probability"), "ordered")
+
+
+def run_reorder_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reorder_propensity(*load_tables(spark, tables_dir, "shoppers", "purchase_orders"))

@@ -220,3 +220,35 @@ def price_change_effect(history: DataFrame, lines: DataFrame, orders: DataFrame,
 def run_price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     history, lines, orders = load_tables(spark, tables_dir, "price_history", "order_lines", "purchase_orders")
     return price_change_effect(history, lines, orders)
+
+
+def updated_products(products: DataFrame, images: DataFrame) -> DataFrame:
+    """The product table after all update statements, with the statement that each row is from.
+
+    Of a product's images only the latest counts. If it shows the product before
+    a statement, that statement moved it to another key, and it is gone from this one.
+    """
+    image = F.struct(
+        "stmt_at", "stmt_id", (F.col("image") == "after").alias("after"),
+        F.col("unit_price").alias("new_price"), F.col("unit_code").alias("new_code"),
+    )
+    latest = images.groupBy("stock_num", "manu_code").agg(F.max(image).alias("_last"))
+    joined = products.dropDuplicates(["stock_num", "manu_code"]).join(latest, ["stock_num", "manu_code"], "full")
+    stands = F.col("_last").isNull() | F.col("_last.after")
+
+    def current(new: str, stored: str):
+        return F.when(F.col("_last").isNull(), F.col(stored)).otherwise(F.col(f"_last.{new}")).alias(stored)
+
+    return joined.filter(stands).select(
+        "stock_num", "manu_code", current("new_price", "unit_price"), current("new_code", "unit_code"),
+        "status", F.col("_last.stmt_id").alias("stmt_id"),
+    )
+
+
+def run_apply_product_updates(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the next product table to ``out/products``; returns it with the statement of each row."""
+    out = out or work_dir(spark, "apply_product_updates")
+    write_table(updated_products(*load_tables(spark, tables_dir, "products", "product_images")), f"{out}/updated")
+    updated = spark.read.parquet(f"{out}/updated")
+    write_table(updated.drop("stmt_id"), f"{out}/products")
+    return updated

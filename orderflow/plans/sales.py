@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import line_amount, money, month_start, norm_code
@@ -434,3 +434,71 @@ def load_volume_by_day(lines: DataFrame) -> DataFrame:
 def run_load_volume_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     (lines,) = load_tables(spark, tables_dir, "order_lines")
     return load_volume_by_day(lines)
+
+
+def revenue_restatement(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue of each order month as booked when it closed, and what later loads changed.
+
+    Rows of one order line are its versions, and those loaded last count. A line
+    first loaded after its month closed is late; one loaded before and again
+    after is corrected. booked + late + corrected is always restated.
+    """
+    dated = orders.filter(F.col("order_date").isNotNull()).select("order_num", month_start("order_date").alias("month"))
+    # Joined first: the order number that both sides are shuffled by serves all steps up to the lines.
+    rows = lines.join(dated, "order_num").distinct()
+    value = F.coalesce(F.sum(line_amount()), F.lit(0)).cast("decimal(38,2)")
+    versions = rows.groupBy("order_num", "item_num", "month", "loaded_at").agg(value.alias("value"))
+    closed = F.col("loaded_at") >= F.add_months("month", 1).cast("timestamp_ntz")
+    version = F.struct("loaded_at", "value")
+    each = versions.groupBy("order_num", "item_num", "month").agg(
+        F.max(version)["value"].alias("restated"),
+        F.max(F.when(~closed, version))["value"].alias("booked"),
+        F.max(closed).alias("changed"),
+    )
+    late, corrected = F.col("booked").isNull(), F.col("booked").isNotNull() & F.col("changed")
+
+    def total(amount: Column) -> Column:
+        return money(F.coalesce(F.sum(amount), F.lit(0)))
+
+    return each.groupBy("month").agg(
+        total(F.col("booked")).alias("booked"),
+        total(F.when(late, F.col("restated"))).alias("late"),
+        total(F.when(corrected, F.col("restated") - F.col("booked"))).alias("corrected"),
+        total(F.col("restated")).alias("restated"),
+        F.count_if(late).alias("late_lines"),
+        F.count_if(corrected).alias("corrected_lines"),
+    )
+
+
+def run_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_restatement(*load_tables(spark, tables_dir, "order_lines", "purchase_orders"))
+
+
+def manufacturer_switching(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Moves between manufacturers from one purchase of a product type to the customer's next one.
+
+    Every maker bought on one date is paired with every maker of the next date
+    on which the customer bought the type; staying is a move too.
+    """
+    dated = orders.filter(F.col("order_date").isNotNull() & F.col("customer_num").isNotNull())
+    bought = lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code")).join(
+        dated.select("order_num", "customer_num", "order_date"), "order_num"
+    )
+    # One row per date, however many lines a customer has, so the window stays small.
+    dates = bought.groupBy("customer_num", "stock_num", "order_date").agg(F.collect_set("manu_code").alias("makers"))
+    following = F.lead("makers").over(Window.partitionBy("customer_num", "stock_num").orderBy("order_date"))
+    moves = (
+        dates.withColumn("next", following)
+        .select("customer_num", "next", F.explode("makers").alias("from_manu"))
+        .select("customer_num", "from_manu", F.explode("next").alias("to_manu"))
+    )
+    counted = (
+        moves.groupBy("from_manu", "to_manu", "customer_num").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("from_manu", "to_manu").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("customers"))
+    )
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_manu"))
+    return counted.withColumn("share", share)
+
+
+def run_manufacturer_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return manufacturer_switching(*load_tables(spark, tables_dir, "order_lines", "purchase_orders"))
