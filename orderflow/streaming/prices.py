@@ -102,7 +102,6 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("manu_code", T.StringType()),
         T.StructField("stmt_at", T.TimestampNTZType()),
         T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_day", T.DateType()),
     ]
 )
 HOUR_COLUMNS = ["window_start", "changes", "products", "statements"]
@@ -127,41 +126,31 @@ def stream_hourly_price_changes(
 ) -> DataFrame:
     """Count logged price changes per statement hour, emitting each hour once.
 
-    Each batch stores its logged changes with their hour (partitioned by
-    day, so closing an hour reads only recent days) and advances a
-    watermark: the latest statement time logged, less ``max_delay``. Since
-    rows arrive in arrival order and at most ``max_delay`` after their
-    statement, an hour ending at or before the watermark can receive no more
-    rows; it is then counted exactly, from the stored changes of that hour
-    only, and written once. When the input is drained, the hours still open
-    are written by a final step, so no change is dropped as late.
+    Each batch stores its logged changes together with those of hours that
+    earlier batches left open, and advances a watermark: the latest statement
+    time logged, less ``max_delay``. Since rows arrive in arrival order and at
+    most ``max_delay`` after their statement, an hour ending at or before the
+    watermark can receive no more rows; it is then counted exactly and written
+    once. So a batch reads and writes its own changes and those of the last
+    ``max_delay`` only, however many days they span. When the input is drained,
+    the hours still open are written by a final step, so no change is dropped as late.
     """
-    changes_root = os.path.join(out, "changes")
     hours_root = os.path.join(out, "hours")
     ledger = _ledger(spark, os.path.join(out, "ledger"), 0)
+    stored_changes = _changes(spark, out)
 
     def handle(pairs: DataFrame, batch_id: int) -> None:
         previous = ledger.before(batch_id).first()["watermark"]
-        changes = pairs.select(
+        arrived = pairs.select(
             "stmt_id", "stock_num", "manu_code", "stmt_at",
             F.date_trunc("hour", "stmt_at").cast("timestamp_ntz").alias("window_start"),
-        ).withColumn("window_day", F.to_date("window_start"))
-        write_batch(changes, changes_root, batch_id, partition_by=["window_day"])
-        stored = spark.read.schema(changes.schema).parquet(batch_path(changes_root, batch_id))
-        latest = stored.agg(F.max("stmt_at")).first()[0]
+        )
+        changes = stored_changes.write(_open(stored_changes.before(batch_id).unionByName(arrived), previous), batch_id)
+        latest = changes.agg(F.max("stmt_at")).first()[0]
         candidate = None if latest is None else latest - max_delay
         watermark = max([w for w in (previous, candidate) if w is not None], default=None)
         if watermark is not None and watermark != previous:
-            closing = read_batches(spark, changes_root, CHANGE_SCHEMA).filter(
-                (F.col("window_day") <= F.lit(watermark.date())) & (_hour_end() <= _ts(watermark))
-            )
-            if previous is not None:
-                # Only days from the previous watermark on can hold hours closing now.
-                closing = closing.filter(
-                    (F.col("window_day") >= F.lit(previous.date() - dt.timedelta(days=1)))
-                    & (_hour_end() > _ts(previous))
-                )
-            write_batch(hour_counts(closing), hours_root, batch_id)
+            write_batch(hour_counts(changes.filter(_hour_end() <= _ts(watermark))), hours_root, batch_id)
         ledger.write(spark.createDataFrame([(None, watermark)], LEDGER_SCHEMA), batch_id)
 
     images = file_stream(spark, source_dir, SCHEMAS["product_images"], files_per_batch)
@@ -171,19 +160,25 @@ def stream_hourly_price_changes(
 
 def finish_hours(spark: SparkSession, out: str) -> DataFrame:
     """Write the hours still open once the input is drained; return every hour."""
-    changes_root = os.path.join(out, "changes")
     hours_root = os.path.join(out, "hours")
     watermark = _ledger(spark, os.path.join(out, "ledger"), 0).latest().first()["watermark"]
-    changes = read_batches(spark, changes_root, CHANGE_SCHEMA)
-    if watermark is not None:
-        changes = changes.filter(_hour_end() > _ts(watermark))
-    hour_counts(changes).write.mode("overwrite").parquet(os.path.join(out, "hours_at_end"))
+    hour_counts(_open(_changes(spark, out).latest(), watermark)).write.mode("overwrite").parquet(os.path.join(out, "hours_at_end"))
     closed = spark.read.parquet(os.path.join(out, "hours_at_end")).select(*HOUR_COLUMNS)
     if not path_exists(spark, hours_root):
         return closed
     return read_batches(spark, hours_root).select(*HOUR_COLUMNS).unionByName(closed)
 
 
+def _changes(spark: SparkSession, out: str) -> VersionedTable:
+    """The logged changes of each batch and of the hours open before it."""
+    return VersionedTable(spark, os.path.join(out, "changes"), lambda: spark.createDataFrame([], CHANGE_SCHEMA))
+
+
+def _open(changes: DataFrame, watermark: dt.datetime | None) -> DataFrame:
+    """Changes of the hours that ``watermark`` has not closed."""
+    return changes if watermark is None else changes.filter(_hour_end() > _ts(watermark))
+
+
 def _hour_end():
     return F.col("window_start") + F.expr("INTERVAL 1 HOUR")
 

@@ -64,6 +64,28 @@ def test_price_history_stream_resumes_and_matches_batch(spark, small_dir, tmp_pa
     assert len(ids) == len(set(ids)) and min(ids) > top
 
 
+def test_hourly_changes_write_no_folder_for_each_day(spark, tmp_path):
+    # Made up for the test: one price change a day for 300 days, each image landing within two days.
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    at = "timestamp_ntz'2020-01-01 10:30:00' + make_interval(0, 0, 0, cast(id as int))"
+    both = spark.range(300).selectExpr("id AS stmt_id", "explode(array('before', 'after')) AS image", f"{at} AS stmt_at")
+    images = both.selectExpr(
+        "stmt_id", "image", "1L AS stock_num", "'ABC' AS manu_code",
+        "cast(if(image = 'before', 1, 2) AS decimal(6,2)) AS unit_price", "1 AS unit_code", "stmt_at", "'user' AS stmt_user",
+        "stmt_at + make_interval(0, 0, 0, 0, cast(if(image = 'after', stmt_id % 48, 0) AS int)) AS arrived_at",
+    )
+    first, second = split(images, "arrived_at")
+    order = ["arrived_at", "stmt_id", "image", "stock_num", "manu_code"]
+    n = land(first, order, landing, 3)
+    price_streams.stream_hourly_price_changes(spark, landing, out, ckpt, files_per_batch=2)
+    land(second, order, landing, 3, first=n)
+    hours = price_streams.stream_hourly_price_changes(spark, landing, out, ckpt, files_per_batch=2)
+    expected = images.where("image = 'after'").select(F.date_trunc("hour", "stmt_at").cast("timestamp_ntz").alias("window_start"))
+    assert tuples(hours, *hours.columns) == tuples(expected.selectExpr("*", "1L", "1L AS p", "1L AS s"), "window_start", "1", "p", "s")
+    folders = [name for _, names, _ in os.walk(os.path.join(out, "changes")) for name in names]
+    assert len(folders) < 30
+
+
 def test_customer_feed_stream_matches_batch(spark, small_dir, tmp_path):
     shoppers, feed = load_tables(spark, small_dir, "shoppers", "customer_feed")
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
