@@ -7,11 +7,30 @@ left-anti join, a correlated aggregate a grouped aggregate joined back, and a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks ``rows`` should be spread over; on a Parquet scan only the files' row counts are read."""
+    return math.ceil(rows.count() / ROWS_PER_TASK)
+
+
+def spread(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``df`` dealt over ``tasks`` partitions by ``keys``, unless Spark's shuffles have that many anyway.
+
+    Spark deals every shuffle over a set number of partitions, so what a task sorts
+    and groups would grow with the table. Joins, groupings and windows
+    by ``keys`` that follow keep this partitioning.
+    """
+    enough = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > enough else df
+
 
 def scalar_subquery(one_row: DataFrame) -> Column:
     """An uncorrelated scalar subquery usable in any expression.

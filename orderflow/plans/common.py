@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import line_amount
+from orderflow.operators.relational import spread, tasks_for
 
 SQL_DIR = os.path.dirname(__file__)
 
@@ -19,6 +20,12 @@ def expected_sql(name: str) -> str:
         return fh.read()
 
 
+def join_orders(lines: DataFrame, orders: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Lines joined to their order, in as many tasks as the lines need; lines of missing orders drop."""
+    tasks = tasks or tasks_for(lines)
+    return spread(lines, tasks, "order_num").join(spread(orders, tasks, "order_num"), "order_num")
+
+
 def customer_lines(lines: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
     """Lines joined to their order for ``customer_num``; lines of missing orders drop."""
     return lines.select("order_num", *columns).join(

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import norm_code
 from orderflow.operators.maintenance import assign_ids, mark_rows
+from orderflow.operators.relational import spread, tasks_for
+from orderflow.plans.common import join_orders
 from orderflow.session import work_dir
 from orderflow.sources.tables import SCHEMAS, load_tables, write_table
 
@@ -174,17 +176,17 @@ def run_price_change_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- effect of price changes ---------------------------------------------------------
 
-def daily_product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def daily_product_sales(lines: DataFrame, orders: DataFrame, tasks: int) -> DataFrame:
     """Units and orders of each product on each order date; undated lines drop out.
 
     An order has one date, so its orders of several days can be added up.
     """
     dated = orders.where(F.col("order_date").isNotNull()).select("order_num", F.col("order_date").alias("day"))
     sold = lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code"), "quantity")
-    per_order = sold.join(dated, "order_num").groupBy("stock_num", "manu_code", "day", "order_num").agg(
+    per_order = join_orders(sold, dated, tasks).groupBy("stock_num", "manu_code", "day", "order_num").agg(
         F.sum("quantity").alias("units")
     )
-    return per_order.groupBy("stock_num", "manu_code", "day").agg(
+    return spread(per_order, tasks, "stock_num", "manu_code", "day").groupBy("stock_num", "manu_code", "day").agg(
         F.coalesce(F.sum("units"), F.lit(0)).alias("units"), F.count(F.lit(1)).alias("orders")
     )
 
@@ -200,10 +202,12 @@ def price_change_effect(history: DataFrame, lines: DataFrame, orders: DataFrame,
     key = ["stock_num", "manu_code", "day"]
     changes = _active(history).withColumn("day", F.to_date("fechahora"))
     changed_days = changes.select(*key).distinct().withColumn("changed", F.lit(True))
-    sales = daily_product_sales(lines, orders)
+    tasks = tasks_for(lines)
+    sales = daily_product_sales(lines, orders, tasks)
     by_day = Window.partitionBy("stock_num", "manu_code").orderBy(F.unix_date("day"))
     before, after = by_day.rangeBetween(-days, -1), by_day.rangeBetween(0, days - 1)
-    around = sales.unionByName(changed_days, allowMissingColumns=True).select(
+    days_of_products = sales.unionByName(changed_days, allowMissingColumns=True)
+    around = spread(days_of_products, tasks, "stock_num", "manu_code").select(
         *key, "changed",
         *[
             F.coalesce(F.sum(measure).over(window), F.lit(0)).cast("long").alias(f"{measure}_{name}")

@@ -8,8 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.operators import relational
 from orderflow.operators.relational import distinct_per_key
-from orderflow.plans import jobs, quality, reports, sales
+from orderflow.plans import jobs, prices, quality, reports, sales
 from orderflow.sources.tables import load_tables
 
 
@@ -76,3 +77,22 @@ def test_a_hot_customer_is_counted_by_many_tasks(spark):
     assert "partial_count" in steps[1] and "stock_num" in steps[2]
     sizes = [r["count"] for r in spread]
     assert max(sizes) < 1.3 * sum(sizes) / len(sizes)
+
+
+@pytest.mark.parametrize(
+    "report, tables",
+    [
+        (prices.price_change_effect, ["price_history", "order_lines", "purchase_orders"]),
+    ],
+)
+def test_more_lines_are_spread_over_more_tasks(spark, tables_dir, monkeypatch, report, tables):
+    loaded = load_tables(spark, tables_dir, *tables)
+    expected = sorted(report(*loaded).collect(), key=repr)
+    lines = loaded[tables.index("order_lines")].count()
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", lines // 19)  # so 20 tasks, and Spark's shuffles have 4
+    spread = report(*loaded)
+    tasks = re.findall(r"hashpartitioning\(order_num#\d+L, (\d+)\)", plan(spread))
+    assert set(tasks) == {"20"}
+    if report is prices.price_change_effect:
+        assert re.search(r"hashpartitioning\(stock_num#\d+L, manu_code#\d+, 20\)", plan(spread))
+    assert sorted(spread.collect(), key=repr) == expected
