@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import line_amount, money, month_start, norm_code
 from orderflow.operators.maintenance import number_rows
 from orderflow.operators.relational import top_groups
+from orderflow.plans.common import join_orders
 from orderflow.sources.tables import load_tables
 
 
@@ -445,7 +446,7 @@ def revenue_restatement(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """
     dated = orders.filter(F.col("order_date").isNotNull()).select("order_num", month_start("order_date").alias("month"))
     # Joined first: the order number that both sides are shuffled by serves all steps up to the lines.
-    rows = lines.join(dated, "order_num").distinct()
+    rows = join_orders(lines, dated).distinct()
     value = F.coalesce(F.sum(line_amount()), F.lit(0)).cast("decimal(38,2)")
     versions = rows.groupBy("order_num", "item_num", "month", "loaded_at").agg(value.alias("value"))
     closed = F.col("loaded_at") >= F.add_months("month", 1).cast("timestamp_ntz")
