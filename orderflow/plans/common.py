@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import line_amount
@@ -26,11 +26,9 @@ def join_orders(lines: DataFrame, orders: DataFrame, tasks: int | None = None) -
     return spread(lines, tasks, "order_num").join(spread(orders, tasks, "order_num"), "order_num")
 
 
-def customer_lines(lines: DataFrame, orders: DataFrame, *columns: str) -> DataFrame:
+def customer_lines(lines: DataFrame, orders: DataFrame, *columns: str | Column) -> DataFrame:
     """Lines joined to their order for ``customer_num``; lines of missing orders drop."""
-    return lines.select("order_num", *columns).join(
-        orders.select("order_num", "customer_num"), "order_num", "inner"
-    )
+    return join_orders(lines.select("order_num", *columns), orders.select("order_num", "customer_num"))
 
 
 def per_order_spend(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import line_amount, month_start, norm_code
+from orderflow.plans.common import join_orders
 from orderflow.sources.tables import load_tables
 
 
@@ -70,8 +71,10 @@ def run_customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFr
 def monthly_units(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units per manufacturer and order month, with a month index t."""
     return (
-        lines.select("order_num", norm_code("manu_code").alias("manu_code"), "quantity")
-        .join(orders.select("order_num", "order_date").filter(F.col("order_date").isNotNull()), "order_num")
+        join_orders(
+            lines.select("order_num", norm_code("manu_code").alias("manu_code"), "quantity"),
+            orders.select("order_num", "order_date").filter(F.col("order_date").isNotNull()),
+        )
         .groupBy("manu_code", month_start("order_date").alias("month"))
         .agg(F.sum("quantity").cast("double").alias("units"))
         .withColumn("t", (F.year("month") * 12 + F.month("month") - 1).cast("double"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import norm_code, too_long
 from orderflow.operators.validation import all_violations, first_violation
+from orderflow.plans.common import customer_lines
 from orderflow.sources.tables import CUSTOMER_WIDTHS, SCHEMAS, load_tables
 
 LINE_COLUMNS = SCHEMAS["order_lines"].fieldNames()
@@ -240,11 +241,8 @@ def unused_permission_grants(permissions: DataFrame, orders: DataFrame, lines: D
         .groupBy("customer_num", "manu_code", "stock_num")
         .agg(F.count(F.lit(1)).cast("long").alias("copies"))
     )
-    used = (
-        lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code"))
-        .join(orders.select("order_num", "customer_num"), "order_num")
-        .select("customer_num", "manu_code", "stock_num")
-    )
+    sold = lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code"))
+    used = customer_lines(sold, orders, "manu_code", "stock_num").drop("order_num")
     return grants.join(used, ["customer_num", "manu_code", "stock_num"], "left_anti")
 
 

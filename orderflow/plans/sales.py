@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.columns import line_amount, money, month_start, norm_code
 from orderflow.operators.maintenance import number_rows
 from orderflow.operators.relational import top_groups
-from orderflow.plans.common import join_orders
+from orderflow.plans.common import customer_lines, join_orders
 from orderflow.sources.tables import load_tables
 
 
@@ -71,8 +71,7 @@ def customer_spend(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def customer_order_summary(shoppers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One profile row per shopper."""
     types = (
-        lines.select("order_num", "stock_num")
-        .join(orders.select("order_num", "customer_num"), "order_num")
+        customer_lines(lines, orders, "stock_num")
         .groupBy("customer_num")
         .agg(F.countDistinct("stock_num").alias("types"))
     )
@@ -217,11 +216,9 @@ def run_top_products_per_manufacturer(spark: SparkSession, tables_dir: str) -> D
 
 
 def monthly_sales_by_manufacturer(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    dated = (
-        lines.select("order_num", norm_code("manu_code").alias("manu_code"), "quantity", "unit_price")
-        .join(orders.select("order_num", "order_date").filter(F.col("order_date").isNotNull()), "order_num")
-        .withColumn("month", month_start("order_date"))
-    )
+    sold = lines.select("order_num", norm_code("manu_code").alias("manu_code"), "quantity", "unit_price")
+    dated = join_orders(sold, orders.select("order_num", "order_date").filter(F.col("order_date").isNotNull()))
+    dated = dated.withColumn("month", month_start("order_date"))
     return dated.groupBy("manu_code", "month").agg(
         F.countDistinct("order_num").cast("long").alias("orders"),
         F.sum("quantity").cast("long").alias("units"),
@@ -404,8 +401,7 @@ def permission_coverage(orders: DataFrame, lines: DataFrame, permissions: DataFr
     """Per customer, how many of its lines a purchase permission covers."""
     grants = permission_grants(permissions).withColumn("_granted", F.lit(True))
     customer = (
-        lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code"))
-        .join(orders.select("order_num", "customer_num"), "order_num")
+        customer_lines(lines, orders, "stock_num", norm_code("manu_code").alias("manu_code"))
         .filter(F.col("customer_num").isNotNull())
         .join(grants, ["customer_num", "stock_num", "manu_code"], "left")
     )
@@ -482,8 +478,9 @@ def manufacturer_switching(lines: DataFrame, orders: DataFrame) -> DataFrame:
     on which the customer bought the type; staying is a move too.
     """
     dated = orders.filter(F.col("order_date").isNotNull() & F.col("customer_num").isNotNull())
-    bought = lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code")).join(
-        dated.select("order_num", "customer_num", "order_date"), "order_num"
+    bought = join_orders(
+        lines.select("order_num", "stock_num", norm_code("manu_code").alias("manu_code")),
+        dated.select("order_num", "customer_num", "order_date"),
     )
     # One row per date, however many lines a customer has, so the window stays small.
     dates = bought.groupBy("customer_num", "stock_num", "order_date").agg(F.collect_set("manu_code").alias("makers"))

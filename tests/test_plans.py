@@ -84,6 +84,7 @@ def test_a_hot_customer_is_counted_by_many_tasks(spark):
     [
         (prices.price_change_effect, ["price_history", "order_lines", "purchase_orders"]),
         (sales.revenue_restatement, ["order_lines", "purchase_orders"]),
+        (sales.monthly_sales_by_manufacturer, ["order_lines", "purchase_orders"]),
     ],
 )
 def test_more_lines_are_spread_over_more_tasks(spark, tables_dir, monkeypatch, report, tables):
