@@ -44,20 +44,22 @@ def segment_keys(lines: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """
     length = F.length("line")
     levels = F.array_distinct(F.array(_level(length, edits), _level(length - allowed_edits(length, edits), edits)))
-    cut = lines.select("h", "line", F.posexplode(levels).alias("lower", "level")).where("level > 0")
+    # With four bytes for every character, a segment is found without reading the line up to it.
+    chars = F.encode("line", "UTF-32").alias("chars")
+    cut = lines.select("h", length.alias("length"), chars, F.posexplode(levels).alias("lower", "level")).where("level > 0")
     parts = allowed_edits(F.col("level"), edits) + 1
     size = F.floor(F.col("level") / parts).cast("int")
-    numbered = cut.select("h", "line", "lower", "level", size.alias("size"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("number"))
-    # Even numbers count from the start and odd ones from the end. Each segment is cut out
-    # with the places around it, so that long lines are not read for every place.
+    numbered = cut.select("h", "length", "chars", "lower", "level", size.alias("size"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("number"))
+    # Even numbers count from the start and odd ones from the end.
     reach = F.floor(F.col("number") / 2).cast("int")
-    start = F.when(F.col("number") % 2 == 0, F.col("size") * reach).otherwise(length - F.col("size") * (reach + 1))
-    around = F.substring("line", start - reach + 1, F.col("size") + 2 * reach)
+    start = F.when(F.col("number") % 2 == 0, F.col("size") * reach).otherwise(F.col("length") - F.col("size") * (reach + 1))
     placed = numbered.select(
-        "h", "lower", "level", "size", "number", around.alias("around"), F.posexplode(F.sequence(-reach, reach)).alias("place", "shift")
+        "h", "chars", "lower", "level", "number", (4 * F.col("size")).alias("bytes"), (4 * start + 1).alias("start"),
+        F.explode(F.sequence(-reach, reach)).alias("shift"),
     )
-    key = F.xxhash64("level", "number", F.substring("around", F.col("place") + 1, F.col("size")))
-    return placed.select("h", key.alias("key"), F.expr("lower = 0 AND shift = 0").alias("own"))
+    key = F.xxhash64("level", "number", F.substring("chars", F.col("start") + 4 * F.col("shift"), F.col("bytes")))
+    # 48 bits tell segments apart well enough, as pairs are verified, and take less room in a shuffle.
+    return placed.select("h", key.bitwiseAND(F.lit(-1 << 16)).alias("key"), F.expr("lower = 0 AND shift = 0").alias("own"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
