@@ -6,7 +6,7 @@ To find them, a line is cut into one segment more than the edits allowed, half o
 them counted from its start and half from its end. Some segment of a near match is
 then unchanged and has moved by no more characters than segments lie outside it, so
 every line probes the few substrings of its own that could be such a segment. A
-banded edit distance verifies the pairs found.
+banded edit distance verifies the pairs found whose letter counts allow a match.
 
 Everything is computed with DataFrame functions. Lines travel as hashes; texts are
 read again for the pairs to verify only.
@@ -22,6 +22,8 @@ from orderflow.llm.frames import free_name, stored, table
 CHARS_PER_EDIT = 20
 MAX_EDITS = 8
 EARLIEST = 4  # lines of a group that all others are compared with first
+LETTERS = (" etaoi", "nshrdl", "ucmfwg", "ypbvk.")  # counted to tell lines apart before their texts are compared
+COUNT_BITS = 10  # for each letter
 MAX_BROADCAST_LINES = 2_000_000  # hashes of 8 bytes
 SOLID = r"[^ \t\x0B\f\r]"
 
@@ -88,6 +90,21 @@ def _shared_keys(keys: DataFrame) -> DataFrame:
     return found.where(differ & (F.col("seen") >= 1 << 62)).select("key")
 
 
+def _letter_counts(line: str) -> list[Column]:
+    """How often each letter occurs, six letters to a number.
+
+    A count is a run of ones that moves through its bits, so two counts differ in no
+    more bits than by what they differ.
+    """
+
+    def code(letter: str) -> Column:
+        count = (F.length(line) - F.length(F.replace(F.col(line), F.lit(letter), F.lit("")))) % (2 * COUNT_BITS)
+        powers = F.lit([2 ** min(n, COUNT_BITS) - 2 ** max(n - COUNT_BITS, 0) for n in range(2 * COUNT_BITS)])
+        return F.get(powers, count).cast("long")
+
+    return [sum((F.shiftleft(code(x), COUNT_BITS * i) for i, x in enumerate(six)), F.lit(0)).alias(f"letters{n}") for n, six in enumerate(LETTERS)]
+
+
 def _near(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     """h of the (h, other) that are within the edits allowed; ``other`` may be the same for very many."""
     one, two = texts.select("h", F.col("line").alias("x")), texts.select(F.col("h").alias("other"), F.col("line").alias("y"))
@@ -108,21 +125,26 @@ def near_earlier(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     probes = stored(keys.join(shared, "key", "left_semi").groupBy("h", "key").agg(F.max("own").alias("own")), "line-probes")
     # Few enough hashes go to every task, which saves shuffling all lines; more are joined.
     wanted = _small(stored(probes.select("h").distinct(), "line-hashes"))
-    texts = stored(lines.join(wanted, "h", "left_semi").dropDuplicates(["h"]), "line-texts")
-    facts = texts.select("h", F.length("line").alias("length")).join(distinct.select("h", "first"), "h")
+    texts = lines.join(wanted, "h", "left_semi").dropDuplicates(["h"])
+    texts = stored(texts.select("h", "line", F.length("line").alias("length"), *_letter_counts("line")), "line-texts")
+    facts = texts.drop("line").join(distinct.select("h", "first"), "h")
     members = stored(probes.join(facts, "h").withColumn("part", F.pmod("h", F.lit(EARLIEST))), "line-groups")
-    earliest = members.groupBy("key", "part").agg(F.min(F.struct("first", "h", "length")).alias("e"))
-    earliest = stored(earliest.select("key", "part", F.col("e.first").alias("before"), F.col("e.h").alias("other"), F.col("e.length").alias("size")), "line-earliest")
+    letters = [f"letters{n}" for n in range(len(LETTERS))]
+    earliest = members.groupBy("key", "part").agg(F.min(F.struct("first", "h", "length", *letters)).alias("e"))
+    as_other = [F.col("first").alias("before"), F.col("h").alias("other"), F.col("length").alias("size"), *[F.col(x).alias(f"other_{x}") for x in letters]]
+    earliest = stored(earliest.select("key", "e.*").select("key", *as_other), "line-earliest")
     earlier = (F.col("before") < F.col("first")) & (F.abs(F.col("size") - F.col("length")) <= edits)
-    pairs = stored(members.join(earliest.drop("part"), "key").where(earlier).select("h", "other").distinct(), "line-pairs")
+    # A replacement changes the counts of two letters by one, an insertion or deletion that of one.
+    alike = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(f"other_{x}"))) for x in letters) <= 2 * edits - F.abs(F.col("size") - F.col("length"))
+    pairs = stored(members.join(earliest, "key").where(earlier & alike).select("h", "other").distinct(), "line-pairs")
     settled = stored(_near(pairs, texts, edits), "line-settled")
     left = members.join(settled, "h", "left_anti")
     others = members.join(earliest.select("key", F.col("other").alias("h")), ["key", "h"], "left_anti").select(
-        "key", F.col("own").alias("own_too"), F.col("first").alias("before"), F.col("h").alias("other"), F.col("length").alias("size")
+        "key", F.col("own").alias("own_too"), *as_other
     )
     # The shorter line's own segment is what the longer one probes for.
     probed = (F.col("own") & (F.col("length") <= F.col("size"))) | (F.col("own_too") & (F.col("size") <= F.col("length")))
-    rest = stored(left.join(others, (left["key"] == others["key"]) & earlier & probed).select("h", "other").distinct(), "line-rest")
+    rest = stored(left.join(others, (left["key"] == others["key"]) & earlier & probed & alike).select("h", "other").distinct(), "line-rest")
     return settled.union(_near(rest, texts, edits))
 
 

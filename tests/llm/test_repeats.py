@@ -14,6 +14,7 @@ import xxhash
 
 from orderflow.llm import blocks, lines, simhash, substrings, suffixes, texts
 from orderflow.llm.components import connected_components
+from orderflow.llm.frames import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -139,6 +140,28 @@ def test_large_groups_of_near_copies(make_docs, prose):
         assert rows[i] == ("" if any(near(line, other) for other in copies[:i]) else line)
 
 
+def test_lines_with_other_letters_are_not_compared(make_docs, prose, monkeypatch):
+    """Copies that differ in a few whole words share most segments, but no two of them match."""
+    rng = random.Random(4)
+    words = prose(31, 70).split()
+    copies = []
+    for _ in range(150):
+        changed = list(words)
+        for at in rng.sample(range(len(words)), 3):
+            changed[at] = "".join(rng.choices("bcdfghklmnprstuvwy", k=16))
+        copies.append(" ".join(changed))
+    compared = {}
+
+    def counted(df, name):
+        kept = stored(df, name)
+        compared[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(lines, "stored", counted)
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(make_docs(copies)).collect()} == dict(enumerate(copies))
+    assert compared["line-rest"] < 150 * 149 / 2 / 20
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     words = WORD.findall(words)
